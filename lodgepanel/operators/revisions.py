@@ -22,9 +22,13 @@ VALID_OPS = ("U", "D")
 _ATTRS = ("unit_type", "province", "county", "municipality", "beds")
 
 
-def normalise_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per ``revision_id``, ``op`` trimmed and upper-cased, ``period`` as int."""
-    return revisions.dropDuplicates(["revision_id"]).select(
+def normalise_revisions_stream(revisions: DataFrame) -> DataFrame:
+    """``op`` trimmed and upper-cased and ``period`` as int, row by row.
+
+    Repeated corrections need no deduplication for the winner per line: the same
+    version wins however often it arrives.
+    """
+    return revisions.select(
         "revision_id",
         "unit_id",
         F.col("period").try_cast("int").alias("period"),
@@ -36,6 +40,11 @@ def normalise_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def normalise_revisions(revisions: DataFrame) -> DataFrame:
+    """One row per ``revision_id``, ``op`` trimmed and upper-cased, ``period`` as int."""
+    return normalise_revisions_stream(revisions.dropDuplicates(["revision_id"]))
+
+
 def _known_units(panel: DataFrame, establishments: DataFrame) -> DataFrame:
     return panel.select("unit_id").union(establishments.select("unit_id")).distinct()
 
