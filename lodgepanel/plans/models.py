@@ -125,29 +125,25 @@ def lasso_selection(spark: SparkSession, data_dir: str, y: str = "tourists") ->
     def build() -> DataFrame:
         filled, xs, mask = _lasso_inputs(spark, data_dir, y)
         with_folds = filled.join(folds(spark, data_dir, y).select("row_id", "fold"), "row_id")
-        full = linear.moments(with_folds, xs, y)
         per_fold = linear.moments(with_folds, xs, y, part="fold")
-        fit = linear.lasso_cv(full, per_fold, mask, xs)
+        fit = linear.lasso_cv(per_fold, mask, xs)
         return fit.where(F.col("variable") != linear.INTERCEPT)
 
     return stage_table(spark, ("lasso_cv",) + _key(data_dir, y), build)
 
 
 def _ols(spark: SparkSession, data_dir: str, y: str):
-    def build_coef():
-        coef, summary = linear.ols_table(
-            features(spark, data_dir, y), y, lasso_selection(spark, data_dir, y).select("country", "variable")
-        )
-        return coef
-
-    def build_summary():
-        coef, summary = linear.ols_table(
-            features(spark, data_dir, y), y, lasso_selection(spark, data_dir, y).select("country", "variable")
-        )
-        return summary
-
-    coef = stage_table(spark, ("ols_coef",) + _key(data_dir, y), build_coef)
-    summary = stage_table(spark, ("ols_summary",) + _key(data_dir, y), build_summary)
+    key = _key(data_dir, y)
+    selection = lasso_selection(spark, data_dir, y).select("country", "variable")
+    feat = features(spark, data_dir, y)
+
+    def build_fit() -> DataFrame:
+        xs = sorted(r[0] for r in selection.select("variable").distinct().collect())
+        return linear.ols_fit(feat, y, selection, xs)
+
+    fit = stage_table(spark, ("ols_fit",) + key, build_fit)
+    coef = stage_table(spark, ("ols_coef",) + key, lambda: linear.ols_report(feat, y, selection, fit)[0])
+    summary = stage_table(spark, ("ols_summary",) + key, lambda: linear.ols_report(feat, y, selection, fit)[1])
     return coef, summary
 
 
