@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+import os
+
 from lodgepanel.plans import features, panel, reports
 from lodgepanel.plans.reference_sql import self_contained
 from tests.compare import assert_frames_match, duck
@@ -38,17 +40,33 @@ CASES = {
     "row_lags": (features.row_lags_job, "row_lags", ["row_id"]),
     "calendar_rolling_means": (features.calendar_rolling_means_job, "calendar_rolling_means", ["row_id"]),
     "calendar_lags": (features.calendar_lags_job, "calendar_lags", ["row_id"]),
+    "leak_free_features": (features.leak_free_features_job, "leak_free_features", ["row_id"]),
+    "tourists_features": (features.tourists_features_job, "tourists_features", ["row_id"]),
+    "nights_features": (features.nights_features_job, "nights_features", ["row_id"]),
 }
 
+# Folders under TEST_DATA_DIR the comparison runs on: a scale factor and the small copy
+# with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module")
+def folders(sf01_dir):
+    root = os.path.dirname(sf01_dir)
+    return {name: os.path.join(root, name) for name in FOLDERS}
+
 
 @pytest.fixture(scope="module")
-def con(sf01_dir):
-    return duck(sf01_dir)
+def cons(folders):
+    return {name: duck(path) for name, path in folders.items() if os.path.isdir(path)}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf01_dir, con, name):
+def test_matches_reference_sql(spark, folders, cons, folder, name):
+    if folder not in cons:
+        pytest.skip(f"no {folder} folder")
     job, sql_name, key = CASES[name]
-    got = job(spark, sf01_dir).toPandas()
-    want = con.sql(self_contained(sql_name)).df()
+    got = job(spark, folders[folder]).toPandas()
+    want = cons[folder].sql(self_contained(sql_name)).df()
     assert_frames_match(got, want, key)
