@@ -45,18 +45,26 @@ def _join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], value: s
     return df.join(lk, cond, "left").drop(*[f"_l_{k}" for k in keys])
 
 
-def attach_area_means(df: DataFrame, y: str, levels: Sequence[str] = AREA_LEVELS) -> DataFrame:
-    """Adds ``<y>_mean_<level>``: mean of ``y`` over rows sharing the level's code and date."""
+def attach_area_means(
+    df: DataFrame, y: str, levels: Sequence[str] = AREA_LEVELS, source: DataFrame | None = None
+) -> DataFrame:
+    """Adds ``<y>_mean_<level>``: mean of ``y`` over rows sharing the level's code and date.
+
+    The means are aggregated from ``source`` (default ``df``), which should be the
+    cheapest plan holding the same rows, so the aggregation does not recompute ``df``.
+    """
+    src = df if source is None else source
     out = df
     for level in levels:
-        means = df.groupBy(level, "date").agg(F.avg(y).alias("_m"))
+        means = src.groupBy(level, "date").agg(F.avg(y).alias("_m"))
         out = _join_lookup(out, means, [level, "date"], "_m", f"{y}_mean_{level}")
     return out
 
 
-def attach_quarter_mean(df: DataFrame, y: str) -> DataFrame:
+def attach_quarter_mean(df: DataFrame, y: str, source: DataFrame | None = None) -> DataFrame:
     """Adds ``<y>_quarter_mean``: mean of ``y`` over rows sharing the quarter."""
-    means = df.groupBy("quarter").agg(F.avg(y).alias("_m"))
+    src = df if source is None else source
+    means = src.groupBy("quarter").agg(F.avg(y).alias("_m"))
     return _join_lookup(df, means, ["quarter"], "_m", f"{y}_quarter_mean")
 
 
@@ -110,8 +118,8 @@ def feature_table(cut: DataFrame, y: str, collapse: str) -> DataFrame:
     collapsed = collapse_mean(rolled) if collapse == "mean" else collapse_first(rolled)
     out = series_lags(base, y)
     out = attach_rolling(out, collapsed)
-    out = attach_area_means(out, y)
-    out = attach_quarter_mean(out, y)
+    out = attach_area_means(out, y, source=base)
+    out = attach_quarter_mean(out, y, source=base)
     return out
 
 
