@@ -1,9 +1,11 @@
 """Feature columns for one measure: calendar, area and quarter means, rolling means
 and their collapse to one value per establishment-month, and lags.
 
-Area and quarter means are aggregated first and joined back. Their size is bounded by
-the area register times the months of the survey, independent of the number of report
-lines, which is why they are broadcast.
+Area and quarter means are aggregated first and joined back. A quarter table has four
+rows per calendar year and is always broadcast. An area table has a row per area and
+month, which is far smaller than the report lines but still grows with the survey's
+length, so it is written once and broadcast only under a checked row count
+(``workspace.sized_lookup``); beyond that the join shuffles.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from lodgepanel.functions.calendar import period_date, year_quarter
 from lodgepanel.operators import frames
 from lodgepanel.schema import AREA_LEVELS, LAG_DEPTH, ROLLING_SIZES, other_measure
+from lodgepanel.workspace import sized_lookup
 
 MEAN_COLUMNS = tuple(f"mean_{k}m" for k in ROLLING_SIZES)
 LAG_COLUMNS = tuple(f"lag_{i}" for i in range(1, LAG_DEPTH + 1))
@@ -35,9 +38,16 @@ def with_calendar(df: DataFrame, period: str = "period") -> DataFrame:
     )
 
 
-def _join_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Left join of a small aggregate on ``keys`` (NULL matches NULL), adding ``name``."""
-    lk = F.broadcast(lookup.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col(value).alias(name)))
+def _join_lookup(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], value: str, name: str, tiny: bool = False
+) -> DataFrame:
+    """Left join of an aggregate on ``keys`` (NULL matches NULL), adding ``name``.
+
+    ``tiny`` marks a lookup with a fixed small bound (such as one row per quarter),
+    broadcast directly; any other goes through ``sized_lookup``.
+    """
+    lk = lookup.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col(value).alias(name))
+    lk = F.broadcast(lk) if tiny else sized_lookup(lk)
     cond = None
     for k in keys:
         e = df[k].eqNullSafe(lk[f"_l_{k}"])
@@ -65,7 +75,7 @@ def attach_quarter_mean(df: DataFrame, y: str, source: DataFrame | None = None)
     """Adds ``<y>_quarter_mean``: mean of ``y`` over rows sharing the quarter."""
     src = df if source is None else source
     means = src.groupBy("quarter").agg(F.avg(y).alias("_m"))
-    return _join_lookup(df, means, ["quarter"], "_m", f"{y}_quarter_mean")
+    return _join_lookup(df, means, ["quarter"], "_m", f"{y}_quarter_mean", tiny=True)
 
 
 def municipality_rolling(df: DataFrame, y: str, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
@@ -137,7 +147,8 @@ def leak_free_features(panel: DataFrame, y: str, sizes: Sequence[int] = ROLLING_
     groups["quarter_mean"] = ["quarter"]
     for name, keys in groups.items():
         sums = base.groupBy(*keys).agg(F.sum(own_v).alias("_s"), F.count(y).alias("_c"))
-        lk = F.broadcast(sums.select(*[F.col(k).alias(f"_l_{k}") for k in keys], "_s", "_c"))
+        lk = sums.select(*[F.col(k).alias(f"_l_{k}") for k in keys], "_s", "_c")
+        lk = F.broadcast(lk) if keys == ["quarter"] else sized_lookup(lk)
         cond = None
         for k in keys:
             e = out[k].eqNullSafe(lk[f"_l_{k}"])

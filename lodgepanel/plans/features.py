@@ -16,7 +16,7 @@ from lodgepanel.operators.ingest import drop_repeated_loads
 from lodgepanel.plans.panel import merged_panel
 from lodgepanel.schema import LAG_DEPTH, MEASURES, ROLLING_SIZES
 from lodgepanel.sources.tables import read_table
-from lodgepanel.workspace import stage_table
+from lodgepanel.workspace import sized_lookup, stage_table
 
 # How each measure collapses its rolling means to one row per establishment-month.
 COLLAPSE = {"tourists": "mean", "nights": "first"}
@@ -78,7 +78,7 @@ def calendar_rolling_means_job(spark: SparkSession, data_dir: str, y: str = "tou
     """Trailing 3, 6, 9 and 12 calendar-month means per municipality of every panel row."""
     panel = merged_panel(spark, data_dir).withColumn("_mi", month_index("period"))
     means = frames.calendar_window_means(panel, y, ["municipality"], ROLLING_SIZES, "_mi")
-    m = F.broadcast(means.withColumnRenamed("municipality", "_mun"))
+    m = sized_lookup(means.withColumnRenamed("municipality", "_mun"))
     joined = panel.join(m, panel["municipality"].eqNullSafe(m["_mun"]) & (panel["_mi"] == m["_mi"]), "left")
     return joined.select("row_id", *feat.MEAN_COLUMNS)
 

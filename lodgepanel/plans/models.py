@@ -132,29 +132,32 @@ def lasso_selection(spark: SparkSession, data_dir: str, y: str = "tourists") ->
     return stage_table(spark, ("lasso_cv",) + _key(data_dir, y), build)
 
 
-def _ols(spark: SparkSession, data_dir: str, y: str):
-    key = _key(data_dir, y)
+def _ols_fit(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
+    """The per-country OLS fit table, written once."""
     selection = lasso_selection(spark, data_dir, y).select("country", "variable")
-    feat = features(spark, data_dir, y)
 
-    def build_fit() -> DataFrame:
+    def build() -> DataFrame:
         xs = sorted(r[0] for r in selection.select("variable").distinct().collect())
-        return linear.ols_fit(feat, y, selection, xs)
+        return linear.ols_fit(features(spark, data_dir, y), y, selection, xs)
 
-    fit = stage_table(spark, ("ols_fit",) + key, build_fit)
-    coef = stage_table(spark, ("ols_coef",) + key, lambda: linear.ols_report(feat, y, selection, fit)[0])
-    summary = stage_table(spark, ("ols_summary",) + key, lambda: linear.ols_report(feat, y, selection, fit)[1])
-    return coef, summary
+    return stage_table(spark, ("ols_fit",) + _key(data_dir, y), build)
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """OLS estimate, standard error, t and p per country and term."""
-    return _ols(spark, data_dir, y)[0].select("country", "variable", "estimate", "std_error", "t_value", "p_value")
+    fit = _ols_fit(spark, data_dir, y)
+    return stage_table(spark, ("ols_coef",) + _key(data_dir, y), lambda: linear.ols_coefficient_table(fit))
 
 
 def ols_fit_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Residual quantiles, sigma, R squared, adjusted R squared and F per country."""
-    return _ols(spark, data_dir, y)[1]
+    fit = _ols_fit(spark, data_dir, y)
+    selection = lasso_selection(spark, data_dir, y).select("country", "variable")
+    return stage_table(
+        spark,
+        ("ols_summary",) + _key(data_dir, y),
+        lambda: linear.ols_summary(features(spark, data_dir, y), y, selection, fit),
+    )
 
 
 def linear_predictions(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:

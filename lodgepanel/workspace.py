@@ -18,11 +18,15 @@ import uuid
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _LOCK = threading.Lock()
 _STAGES: dict[tuple, str] = {}
 
+# Largest lookup table, in rows, that is broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder this application writes its stage tables to."""
@@ -65,3 +69,17 @@ def stage_table(
         with _LOCK:
             _STAGES[full_key] = path
     return spark.read.parquet(path)
+
+
+def sized_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """An aggregate to join back to its rows, broadcast only when it is proven small.
+
+    The aggregate is written once under the work folder and read back. Its row count
+    then comes from the Parquet footers without recomputing it; at most ``max_rows``
+    rows get a broadcast hint, a larger table is returned as it is and the join
+    shuffles both sides on the keys.
+    """
+    path = work_path(df.sparkSession, "lookup")
+    df.write.mode("errorifexists").parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return F.broadcast(back) if back.count() <= max_rows else back
