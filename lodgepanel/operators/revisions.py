@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgepanel.functions.calendar import period_date
+from lodgepanel.operators.quantiles import exact_quantiles
+from lodgepanel.operators.timeliness import form_arrivals
 from lodgepanel.schema import LINE_KEYS, PANEL_COLUMNS
 
 VALID_OPS = ("U", "D")
@@ -133,3 +135,36 @@ def revision_audit(panel: DataFrame, revisions: DataFrame, establishments: DataF
         F.count_if(valid & known & ~won).alias("n_superseded"),
         F.count_if(~valid).alias("n_invalid_op"),
     )
+
+
+def revision_latency(panel: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per month of the corrections: how long after its form arrived each correction came.
+
+    A form is an establishment's report for one month; it arrives with its earliest
+    accepted report row. Every valid correction ("U" or "D", one per revision_id) is
+    measured in days from the arrival of its form to its own ``received_at``; a negative
+    value means the correction came before the form. Corrections of forms that never
+    arrived have no latency and are counted as unmatched.
+
+    Columns: date, n_corrections, n_unmatched, mean_days, median_days, p90_days, max_days.
+    The quantiles are exact (``exact_quantiles``), so a month holding most corrections is
+    never gathered into one task.
+    """
+    revs = normalise_revisions(revisions).where(F.col("op").isin(*VALID_OPS))
+    forms = form_arrivals(panel)
+    days = (F.unix_micros("received_at") - F.unix_micros("arrival")) / F.lit(86_400_000_000.0)
+    measured = revs.join(forms, ["unit_id", "period"], "left").select(
+        period_date("period").alias("date"), days.alias("days")
+    )
+    stats = measured.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_corrections"),
+        F.count_if(F.col("days").isNull()).alias("n_unmatched"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
+    )
+    q = exact_quantiles(measured, ["date"], "days", [0.5, 0.9]).select(
+        F.col("date").alias("_date"), F.col("q0").alias("median_days"), F.col("q1").alias("p90_days")
+    )
+    return stats.join(q, stats["date"].eqNullSafe(q["_date"]), "left").select(
+        "date", "n_corrections", "n_unmatched", "mean_days", "median_days", "p90_days", "max_days"
+    )

@@ -79,6 +79,11 @@ def revision_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the corrections, days from each form's arrival to its corrections."""
+    return revisions.revision_latency(clean_panel(spark, data_dir), read_table(spark, data_dir, "revisions"))
+
+
 __all__ = [
     "F",
     "apply_revisions_job",
@@ -89,4 +94,5 @@ __all__ = [
     "quarantine",
     "quarantine_summary_job",
     "revision_audit_job",
+    "revision_latency_job",
 ]

@@ -16,6 +16,7 @@ CASES = {
     "apply_revisions": (panel.apply_revisions_job, "merged_panel", ["row_id"]),
     "quarantine_summary": (panel.quarantine_summary_job, "quarantine_summary", ["reason", "period_text"]),
     "revision_audit": (panel.revision_audit_job, "revision_audit", ["date"]),
+    "revision_latency": (panel.revision_latency_job, "revision_latency", ["date"]),
     "country_totals": (reports.country_totals_job, "country_totals", ["country"]),
     "monthly_totals": (reports.monthly_totals_job, "monthly_totals", ["date"]),
     "mean_per_establishment": (reports.mean_per_establishment_job, "mean_per_establishment", ["date"]),
