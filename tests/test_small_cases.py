@@ -197,3 +197,27 @@ def test_folds_are_balanced(spark):
     for c in (1, 2):
         counts = [r["count"] for r in sizes if r["country"] == c]
         assert len(counts) == 10 and max(counts) - min(counts) <= 1
+
+
+def test_fold_fits_match_least_squares_without_the_fold(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for country in (1, 2):
+        for i in range(60):
+            a, b = rng.normal(), rng.normal()
+            fold = i % 3 + 1
+            # Fold 3 of country 2 has no complete rows: its fit uses every other row.
+            b_val = None if (country == 2 and fold == 3) else float(b)
+            rows.append((country, i, fold, float(a), b_val, float(2.0 + a - 0.5 * b + 0.1 * rng.normal())))
+    df = spark.createDataFrame(rows, "country int, i int, fold int, a double, b double, y double")
+    selection = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b")], "country int, variable string")
+    got = linear.ols_fold_fits(df, "y", selection, ["a", "b"], 3).toPandas()
+    for country in (1, 2):
+        for fold in (1, 2, 3):
+            train = [r for r in rows if r[0] == country and r[2] != fold and r[4] is not None]
+            x = np.array([[1.0, r[3], r[4]] for r in train])
+            want = np.linalg.lstsq(x, np.array([r[5] for r in train]), rcond=None)[0]
+            part = got[(got["country"] == country) & (got["fold"] == fold)].set_index("variable")["estimate"]
+            assert np.allclose(part[["(Intercept)", "a", "b"]].to_numpy(), want, rtol=1e-8, atol=1e-10)
