@@ -35,13 +35,16 @@ def reject_reason(period: Column, country: Column, tourists: Column, nights: Col
     )
 
 
-def drop_repeated_loads(raw: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per ``key``. Repeated loads are exact copies, so any copy will do.
-
-    ``dropDuplicates`` plans as a hash aggregate with a map-side partial step, so a key
-    loaded many times is collapsed before the shuffle.
+def drop_repeated_loads(raw: DataFrame) -> DataFrame:
+    """One row per ``row_id``. Rows sharing a ``row_id`` are repeated loads of the same
+    row, exact copies, so dropping whole-row duplicates keeps exactly one of each.
+
+    ``distinct`` plans as a hash aggregate on all columns with a map-side partial step,
+    so a row loaded many times collapses before the shuffle. (Deduplicating on the key
+    alone keeps the other columns with ``first``, which cannot use a hash buffer for
+    strings and falls back to sorting every row twice.)
     """
-    return raw.dropDuplicates([key])
+    return raw.distinct()
 
 
 def flag_reports(raw: DataFrame) -> DataFrame:
