@@ -122,11 +122,16 @@ def select_top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
-    """The feature table of measure ``y``, written once per application."""
+    """The feature table of measure ``y``, written once per application.
+
+    It holds the top countries only and is laid out in one folder per country, so the
+    per-country model jobs, which filter on ``country``, read only their own rows.
+    """
     return stage_table(
         spark,
         ("features", os.path.abspath(data_dir), y),
         lambda: feat.feature_table(top_country_cut(spark, data_dir, y), y, COLLAPSE[y]),
+        partition_by=("country",),
     ).select(*feature_columns(y))
 
 
