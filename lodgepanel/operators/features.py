@@ -2,10 +2,10 @@
 and their collapse to one value per establishment-month, and lags.
 
 Area and quarter means are aggregated first and joined back. A quarter table has four
-rows per calendar year and is always broadcast. An area table has a row per area and
-month, which is far smaller than the report lines but still grows with the survey's
-length, so it is written once and broadcast only under a checked row count
-(``workspace.sized_lookup``); beyond that the join shuffles.
+rows per calendar year and is always broadcast. The area tables have a row per area and
+month, far fewer than the report lines but still growing with the survey's length, so
+the three levels are stacked in one table, written once and broadcast only under a
+checked row count (``workspace.written_lookup``); beyond that the joins shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodgepanel.functions.calendar import period_date, year_quarter
 from lodgepanel.operators import frames
 from lodgepanel.schema import AREA_LEVELS, LAG_DEPTH, ROLLING_SIZES, other_measure
-from lodgepanel.workspace import sized_lookup
+from lodgepanel.workspace import written_lookup
 
 MEAN_COLUMNS = tuple(f"mean_{k}m" for k in ROLLING_SIZES)
 LAG_COLUMNS = tuple(f"lag_{i}" for i in range(1, LAG_DEPTH + 1))
@@ -39,15 +39,13 @@ def with_calendar(df: DataFrame, period: str = "period") -> DataFrame:
 
 
 def _join_lookup(
-    df: DataFrame, lookup: DataFrame, keys: Sequence[str], value: str, name: str, tiny: bool = False
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], values: dict[str, str], small: bool
 ) -> DataFrame:
-    """Left join of an aggregate on ``keys`` (NULL matches NULL), adding ``name``.
-
-    ``tiny`` marks a lookup with a fixed small bound (such as one row per quarter),
-    broadcast directly; any other goes through ``sized_lookup``.
-    """
-    lk = lookup.select(*[F.col(k).alias(f"_l_{k}") for k in keys], F.col(value).alias(name))
-    lk = F.broadcast(lk) if tiny else sized_lookup(lk)
+    """Left join of an aggregate on ``keys`` (NULL matches NULL), adding ``values``
+    (lookup column -> new name); the lookup is broadcast when ``small``."""
+    lk = lookup.select(*[F.col(k).alias(f"_l_{k}") for k in keys], *[F.col(v).alias(n) for v, n in values.items()])
+    if small:
+        lk = F.broadcast(lk)
     cond = None
     for k in keys:
         e = df[k].eqNullSafe(lk[f"_l_{k}"])
@@ -55,6 +53,21 @@ def _join_lookup(
     return df.join(lk, cond, "left").drop(*[f"_l_{k}" for k in keys])
 
 
+def _area_lookups(src: DataFrame, levels: Sequence[str], time_key: str, aggs) -> tuple[dict[str, DataFrame], bool]:
+    """Per-area aggregates of every level stacked in one table, written and size-checked
+    once: for each level, its slice with columns (level, ``time_key``, aggregates), and
+    whether the table may be broadcast."""
+    stacked = None
+    for level in levels:
+        part = src.groupBy(F.col(level).alias("_code"), time_key).agg(*aggs).withColumn("_level", F.lit(level))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    table, small = written_lookup(stacked)
+    slices = {
+        level: table.where(F.col("_level") == level).drop("_level").withColumnRenamed("_code", level) for level in levels
+    }
+    return slices, small
+
+
 def attach_area_means(
     df: DataFrame, y: str, levels: Sequence[str] = AREA_LEVELS, source: DataFrame | None = None
 ) -> DataFrame:
@@ -64,10 +77,10 @@ def attach_area_means(
     cheapest plan holding the same rows, so the aggregation does not recompute ``df``.
     """
     src = df if source is None else source
+    slices, small = _area_lookups(src, levels, "date", [F.avg(y).alias("_m")])
     out = df
     for level in levels:
-        means = src.groupBy(level, "date").agg(F.avg(y).alias("_m"))
-        out = _join_lookup(out, means, [level, "date"], "_m", f"{y}_mean_{level}")
+        out = _join_lookup(out, slices[level], [level, "date"], {"_m": f"{y}_mean_{level}"}, small)
     return out
 
 
@@ -75,7 +88,7 @@ def attach_quarter_mean(df: DataFrame, y: str, source: DataFrame | None = None)
     """Adds ``<y>_quarter_mean``: mean of ``y`` over rows sharing the quarter."""
     src = df if source is None else source
     means = src.groupBy("quarter").agg(F.avg(y).alias("_m"))
-    return _join_lookup(df, means, ["quarter"], "_m", f"{y}_quarter_mean", tiny=True)
+    return _join_lookup(df, means, ["quarter"], {"_m": f"{y}_quarter_mean"}, small=True)
 
 
 def municipality_rolling(df: DataFrame, y: str, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
@@ -142,22 +155,16 @@ def leak_free_features(panel: DataFrame, y: str, sizes: Sequence[int] = ROLLING_
     base = with_calendar(panel)
     own_v = F.col(y).cast("double")
     own_n = F.when(F.col(y).isNotNull(), F.lit(1)).otherwise(F.lit(0))
+    sums = [F.sum(own_v).alias("_s"), F.count(y).alias("_c")]
+    slices, small = _area_lookups(base, AREA_LEVELS, "period", sums)
+    lookups = {f"mean_{lvl}": (slices[lvl], [lvl, "period"], small) for lvl in AREA_LEVELS}
+    lookups["quarter_mean"] = (base.groupBy("quarter").agg(*sums), ["quarter"], True)
     out = base
-    groups = {f"mean_{lvl}": [lvl, "period"] for lvl in AREA_LEVELS}
-    groups["quarter_mean"] = ["quarter"]
-    for name, keys in groups.items():
-        sums = base.groupBy(*keys).agg(F.sum(own_v).alias("_s"), F.count(y).alias("_c"))
-        lk = sums.select(*[F.col(k).alias(f"_l_{k}") for k in keys], "_s", "_c")
-        lk = F.broadcast(lk) if keys == ["quarter"] else sized_lookup(lk)
-        cond = None
-        for k in keys:
-            e = out[k].eqNullSafe(lk[f"_l_{k}"])
-            cond = e if cond is None else cond & e
+    for name, (table, keys, is_small) in lookups.items():
+        out = _join_lookup(out, table, keys, {"_s": "_s", "_c": "_c"}, is_small)
         s = F.col("_s") - F.coalesce(own_v, F.lit(0.0))
         c = F.col("_c") - own_n
-        out = out.join(lk, cond, "left").withColumn(name, F.when(c > 0, s / c)).drop(
-            "_s", "_c", *[f"_l_{k}" for k in keys]
-        )
-    slim = out.select("row_id", "period", "municipality", y, *groups.keys())
+        out = out.withColumn(name, F.when(c > 0, s / c)).drop("_s", "_c")
+    slim = out.select("row_id", "period", "municipality", y, *lookups.keys())
     rolled = frames.prior_month_means(slim, y, ["municipality"], sizes)
-    return rolled.select("row_id", *groups.keys(), *[f"mean_{k}m" for k in sizes])
+    return rolled.select("row_id", *lookups.keys(), *[f"mean_{k}m" for k in sizes])

@@ -71,15 +71,21 @@ def stage_table(
     return spark.read.parquet(path)
 
 
+def written_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """An aggregate written once under the work folder and read back, with whether it may
+    be broadcast: its row count, read from the Parquet footers without recomputing it, is
+    at most ``max_rows``."""
+    path = work_path(df.sparkSession, "lookup")
+    df.write.mode("errorifexists").parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back, back.count() <= max_rows
+
+
 def sized_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """An aggregate to join back to its rows, broadcast only when it is proven small.
 
-    The aggregate is written once under the work folder and read back. Its row count
-    then comes from the Parquet footers without recomputing it; at most ``max_rows``
-    rows get a broadcast hint, a larger table is returned as it is and the join
-    shuffles both sides on the keys.
+    At most ``max_rows`` rows (see ``written_lookup``) get a broadcast hint; a larger
+    table is returned as it is and the join shuffles both sides on the keys.
     """
-    path = work_path(df.sparkSession, "lookup")
-    df.write.mode("errorifexists").parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    return F.broadcast(back) if back.count() <= max_rows else back
+    back, small = written_lookup(df, max_rows)
+    return F.broadcast(back) if small else back
