@@ -221,3 +221,17 @@ def test_fold_fits_match_least_squares_without_the_fold(spark):
             want = np.linalg.lstsq(x, np.array([r[5] for r in train]), rcond=None)[0]
             part = got[(got["country"] == country) & (got["fold"] == fold)].set_index("variable")["estimate"]
             assert np.allclose(part[["(Intercept)", "a", "b"]].to_numpy(), want, rtol=1e-8, atol=1e-10)
+
+
+def test_lookup_over_the_row_limit_is_joined_without_broadcast(spark):
+    from lodgepanel.workspace import written_lookup
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k int, v string")
+    table, small = written_lookup(rows, max_rows=2)
+    assert not small and table.count() == 3
+    _, small = written_lookup(rows, max_rows=3)
+    assert small
+    big = spark.createDataFrame([(1,), (2,), (2,), (None,), (5,)], "k int")
+    joined = big.join(table.withColumnRenamed("k", "_k"), big["k"].eqNullSafe(F.col("_k")), "left")
+    got = sorted((r["k"] if r["k"] is not None else -1, r["v"]) for r in joined.collect())
+    assert got == [(-1, "n"), (1, "a"), (2, "b"), (2, "b"), (5, None)]
