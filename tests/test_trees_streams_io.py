@@ -115,3 +115,21 @@ def test_streaming_totals_match_batch_after_restart(spark, sf001_dir):
     want = {r["date"]: tuple(r[1:]) for r in monthly_totals(clean).collect()}
     assert got == want
     assert F is not None
+
+
+def test_stage_csv_sorted_write_reads_back_in_order(spark):
+    import csv
+
+    rows = []
+    for i in range(300):
+        k = None if i % 17 == 0 else (7 if i % 3 == 0 else i % 11)
+        rows.append((300 - i, k, (i * 37) % 5))
+    df = spark.createDataFrame(rows, "row_id long, k int, d int").repartition(4)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "stage")
+    stage_csv.write_stage_csv(df, path, order_by=["k", "d"])
+    got = []
+    for name in sorted(f for f in os.listdir(path) if f.endswith(".csv")):
+        with open(os.path.join(path, name), encoding="utf-8", newline="") as fh:
+            got += [(int(r["row_id"]), r["k"], r["d"]) for r in csv.DictReader(fh)]
+    nulls_last = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[2], r[0]))
+    assert got == [(r[0], "NA" if r[1] is None else str(r[1]), str(r[2])) for r in nulls_last]
