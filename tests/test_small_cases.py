@@ -235,3 +235,36 @@ def test_lookup_over_the_row_limit_is_joined_without_broadcast(spark):
     joined = big.join(table.withColumnRenamed("k", "_k"), big["k"].eqNullSafe(F.col("_k")), "left")
     got = sorted((r["k"] if r["k"] is not None else -1, r["v"]) for r in joined.collect())
     assert got == [(-1, "n"), (1, "a"), (2, "b"), (2, "b"), (5, None)]
+
+
+def test_revision_latency_by_hand(spark):
+    from lodgepanel.operators import revisions
+
+    ts = dt.datetime
+    panel = spark.createDataFrame(
+        [
+            (1, 1, 201901, ts(2019, 2, 5)),
+            (2, 1, 201901, ts(2019, 2, 7)),
+            (3, 1, 201902, ts(2019, 3, 1)),
+        ],
+        "row_id long, unit_id long, period int, received_at timestamp",
+    )
+    revs = spark.createDataFrame(
+        [
+            (1, 1, "201901", 40, "U", 5, 9, ts(2019, 2, 15)),
+            (1, 1, "201901", 40, "U", 5, 9, ts(2019, 2, 15)),  # the same correction loaded twice
+            (2, 1, "201901", 40, " d ", None, None, ts(2019, 2, 4, 12)),  # before the form arrived
+            (3, 2, "201901", 40, "U", 1, 1, ts(2019, 2, 20)),  # its form never arrived
+            (4, 1, "201901", 40, "X", 1, 1, ts(2019, 2, 21)),  # not a valid operation
+            (5, 1, "201902", 40, "U", 2, 2, ts(2019, 3, 31)),
+        ],
+        "revision_id long, unit_id long, period string, country int, op string, tourists long, nights long, "
+        "received_at timestamp",
+    )
+    got = {r["date"]: r for r in revisions.revision_latency(panel, revs).collect()}
+    jan, feb = got[dt.date(2019, 1, 1)], got[dt.date(2019, 2, 1)]
+    assert (jan["n_corrections"], jan["n_unmatched"]) == (3, 1)
+    assert math.isclose(jan["mean_days"], 4.75) and math.isclose(jan["median_days"], 4.75)
+    assert math.isclose(jan["p90_days"], 8.95) and math.isclose(jan["max_days"], 10.0)
+    assert (feb["n_corrections"], feb["n_unmatched"]) == (1, 0)
+    assert feb["median_days"] == feb["max_days"] == 30.0
