@@ -31,6 +31,10 @@ def exact_quantiles(
     finished exactly inside the bracket; with ``small_group >= 2 * accuracy`` the bracket
     always holds the two order statistics the interpolation needs. Quantiles are NULL
     for a group without values.
+
+    The per-group statistics (one row per group) are broadcast back to the values, so
+    ``keys`` must have a number of groups bounded by the domain (countries, predictors,
+    months), never one that grows with the rows.
     """
     keys = list(keys)
     eps = 2.0 / accuracy
