@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgepanel.functions.calendar import month_index, period_month, period_year, month_start, year_quarter
 from lodgepanel.operators import aggregates as agg
