@@ -10,6 +10,7 @@ Shards are made of pieces of bounded size, so that no task sorts a whole shard.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +39,8 @@ class Boundary:
     high_sums: tuple[int, int]
 
     def settled(self, slack: int) -> bool:
-        return self.high - self.low <= 1 or min(self.target - self.low_sums[0], self.high_sums[0] - self.target) <= slack
+        missed = min(self.target - self.low_sums[0], self.high_sums[0] - self.target)
+        return missed <= slack or self.high_sums[1] - self.low_sums[1] <= 1 or self.high - self.low <= 1
 
     def nearest(self) -> tuple[int, tuple[int, int]]:
         below = self.target - self.low_sums[0] <= self.high_sums[0] - self.target
@@ -46,7 +48,7 @@ class Boundary:
 
     def probes(self, n: int) -> list[int]:
         span = self.high - self.low
-        return sorted({self.low + span * k // (n + 1) for k in range(1, n + 1)} - {self.low})
+        return [self.low + span * k // (n + 1) for k in range(n + 1)] + [min(self.high, WIDTH * WIDTH - 1)]
 
 
 def _pair(key: int) -> tuple[int, int]:
@@ -70,28 +72,35 @@ def _as_array(keys: list[int]) -> np.ndarray:
     return np.array([_pair(k) for k in keys], dtype=[("a", "i8"), ("b", "i8")])
 
 
-def _sums_below(keys: DataFrame, probes: list[int]) -> list[tuple[int, int]]:
-    """Bytes and rows with a key below each probe."""
+def _between(keys: DataFrame, probes: list[int]) -> list[tuple[int, int, int, int]]:
+    """Bytes, rows, first and last key of what lies below, between and above the probes."""
     limits = _as_array(probes)
+    names = ["place", "bytes", "rows", "a0", "b0", "a1", "b1"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, len(limits) + 1), dtype="i8")
         for batch in batches:
             first, second, size = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            if not len(first):
+                continue
+            order = np.lexsort((second, first))
+            first, second, size = first[order], second[order], size[order]
             place = _places(first, second, limits)
-            np.add.at(sums[0], place, size)
-            np.add.at(sums[1], place, 1)
-        full = np.flatnonzero(sums[1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (full, sums[0][full], sums[1][full])], ["place", "bytes", "rows"])
+            begin = np.flatnonzero(np.diff(place, prepend=-1))
+            end = np.append(begin[1:], len(place)) - 1
+            columns = [place[begin], np.add.reduceat(size, begin), end - begin + 1, first[begin], second[begin], first[end], second[end]]
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype("i8")) for x in columns], names)
 
-    total = np.zeros((2, len(limits) + 1), dtype="i8")
-    counted = keys.mapInArrow(count, "place long, bytes long, rows long").groupBy("place").agg(F.sum("bytes"), F.sum("rows"))
-    for place, size, rows in counted.collect():
-        total[:, place] = size, rows
-    return [(int(a), int(b)) for a, b in np.cumsum(total, axis=1)[:, :-1].T]
+    counted = keys.mapInArrow(count, ", ".join(f"{n} long" for n in names)).groupBy("place").agg(
+        F.sum("bytes"), F.sum("rows"), F.min(F.struct("a0", "b0")), F.max(F.struct("a1", "b1"))
+    )
+    whole = lambda pair: (pair[0] - LOW) * WIDTH + pair[1] - LOW
+    found = [(0, 0, 0, 0)] * (len(probes) + 1)
+    for place, size, rows, first, last in counted.collect():
+        found[place] = size, rows, whole(first), whole(last)
+    return found
 
 
-def find_boundaries(keys: DataFrame, parts: int, tolerance: float, probes_each: int = 8) -> list[tuple[int, tuple[int, int]]]:
+def find_boundaries(keys: DataFrame, parts: int, tolerance: float, probes_each: int = 16) -> list[tuple[int, tuple[int, int]]]:
     """The ``parts`` - 1 inner boundaries that cut ``keys`` into parts of equal bytes.
 
     ``keys`` holds two long columns that order the rows, and a size. A boundary is settled
@@ -102,15 +111,16 @@ def find_boundaries(keys: DataFrame, parts: int, tolerance: float, probes_each:
     slack = int(tolerance * size / parts)
     found = [Boundary(size * k // parts, 0, WIDTH * WIDTH, (0, 0), (size, rows)) for k in range(1, parts)]
     while open_ones := [b for b in found if not b.settled(slack)]:
+        # The known ends are probed again: all keys are counted, not only those between them.
         probes = sorted({p for b in open_ones for p in b.probes(probes_each)})
-        sums = _sums_below(keys, probes)
-        at = np.array([s for s, _ in sums])
+        between = _between(keys, probes)
+        sums = np.cumsum([[0, 0], *([x[0], x[1]] for x in between)], axis=0).tolist()
+        ends = [x[0] for x in sums[1:]]
         for b in open_ones:
-            k = int(np.searchsorted(at, b.target, side="right"))
-            if k and probes[k - 1] > b.low:
-                b.low, b.low_sums = probes[k - 1], sums[k - 1]
-            if k < len(probes) and probes[k] < b.high:
-                b.high, b.high_sums = probes[k], sums[k]
+            k = min(bisect_right(ends, b.target), len(between) - 1)
+            # The boundary lies among the keys of interval k; their range is closer than the probes.
+            b.low, b.high = between[k][2], between[k][3] + 1
+            b.low_sums, b.high_sums = tuple(sums[k]), tuple(sums[k + 1])
     return [b.nearest() for b in found]
 
 
