@@ -11,9 +11,10 @@ the same shingles in both sets. Documents that share the content of a segment ar
   more entries, so it is used where full segments would be too small to tell texts apart.
 * Sets with equal content are one node, however many documents have it.
 
-Candidates are compared exactly. Members of a bucket are first held against one of them. Only
-pairs that this leaves in different groups are compared with each other, after parity bitmaps
-have ruled out those that differ too much.
+Candidates are compared exactly. In each round, members of a bucket are held against one of
+them, another one each time, for as long as that joins groups. Only pairs that this leaves in
+different groups are compared with each other. Parity bitmaps rule out most pairs that differ
+too much before their texts are read.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql.window import Window
 
 from lodgepanel.llm.components import connected_components
 from lodgepanel.llm.tables import read_table, written
+from lodgepanel.workspace import sized_lookup
 
 BITMAP = 4  # words of 64 bits
 FEW_DIFFERENCES = 6  # up to here, bands use one-deletion neighbourhoods for all sets
@@ -81,7 +83,9 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
         label = np.uint64(band << 40)
         close = most <= FEW_DIFFERENCES
         if not close:
-            spare = 2
+            # Enough spare segments for those that even the smallest sets of the band leave empty.
+            empty = (most + 1) * np.exp(-starts[band] * percent / 100 / (most + 1))
+            spare = int(empty + 4 * np.sqrt(empty)) + 1
             n = most + 1 + spare
             place = _segment(items, n)
             sums = np.zeros(n, "u8")
@@ -158,7 +162,7 @@ def _may_link(percent: int) -> Column:
 def verified_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the pairs a, b of nodes whose sets are similar enough, compared item by item."""
     involved = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    chosen = written(nodes.join(involved, "node").select("node", "least_doc"), "compared")
+    chosen = sized_lookup(nodes.join(involved, "node").select("node", "least_doc"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +180,17 @@ def verified_links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: i
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def joined_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Groups after more links; a group's members are linked with its root."""
+    return connected_components(links if groups is None else links.union(groups.select("node", "root")))
+
+
+def still_apart(buckets: DataFrame, groups: DataFrame, several: dict[str, Column]) -> DataFrame:
+    """Buckets with members of different groups, under their present roots."""
+    now = buckets.drop("root").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    return written(now.withColumns(several).where("least != most").drop("least", "most"), "open-buckets")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id reachable over similar texts.
 
@@ -192,27 +207,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         ), "nodes",
     )
     bucket = Window.partitionBy("key")
-    keys = candidate_keys(docs, words, percent).withColumns({"least": F.min("node").over(bucket), "most": F.max("node").over(bucket)})
-    buckets = written(keys.where("least != most").select("key", "node", "least"), "buckets")
+    several = {"least": F.min("root").over(bucket), "most": F.max("root").over(bucket)}
+    keys = candidate_keys(docs, words, percent).withColumn("root", F.col("node")).withColumns(several)
+    open_ones = written(keys.where("least != most").select("key", "node", "root").distinct(), "buckets")
 
     traits = nodes.select("node", "n_shingles", *bits)
-    first = buckets.where("node != least").select("node", "least").distinct().alias("p")
-    first = first.join(traits.alias("x"), F.col("p.node") == F.col("x.node")).join(traits.alias("y"), F.col("p.least") == F.col("y.node"))
-    first = written(first.where(_may_link(percent)).select(F.col("p.least").alias("a"), F.col("p.node").alias("b")), "pairs")
-    links = written(verified_links(first, docs, nodes, words, percent), "verified")
-    groups = connected_components(links)
-
-    root = F.coalesce("root", "node")
-    grouped = buckets.select("key", "node").distinct().join(groups, "node", "left").select("key", "node", root.alias("root"))
-    grouped = grouped.withColumns({"least": F.min("root").over(bucket), "most": F.max("root").over(bucket)}).where("least != most")
-    open_ones = written(grouped.join(traits, "node").drop("least", "most"), "open-buckets")
-    x, y = open_ones.alias("x"), open_ones.alias("y")
+    groups, turn = None, 0
+    while True:
+        one = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).over(bucket)
+        pairs = open_ones.withColumn("one", one).where("root != one.root").select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b")).distinct()
+        pairs = pairs.join(traits.alias("x"), F.col("a") == F.col("x.node")).join(traits.alias("y"), F.col("b") == F.col("y.node"))
+        links = written(verified_links(written(pairs.where(_may_link(percent)).select("a", "b"), "pairs"), docs, nodes, words, percent), "verified")
+        if groups is not None and links.isEmpty():
+            break
+        groups = joined_groups(groups, links)
+        open_ones = still_apart(open_ones, groups, several)
+        turn += 1
+
+    x, y = (open_ones.join(traits, "node").alias(name) for name in "xy")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
     rest = x.join(y, apart & _may_link(percent)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    rest = written(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    more = verified_links(rest, docs, nodes, words, percent)
-    groups = connected_components(links.unionByName(more))
+    groups = joined_groups(groups, verified_links(written(rest, "pairs"), docs, nodes, words, percent))
 
+    root = F.coalesce("root", "node")
     member = nodes.join(groups, "node", "left").where("docs > 1 or root is not null").select("node", "least_doc", root.alias("root"))
     roots = groups.select("root").distinct().join(nodes, F.col("root") == F.col("node")).select("node", "least_doc", "root")
     member = written(member.unionByName(roots).distinct(), "members")
