@@ -12,7 +12,7 @@ the same shingles in both sets. Documents that share the content of a segment ar
 * Sets with equal content are one node, however many documents have it.
 
 Candidates are compared exactly. In each round, members of a bucket are held against one of
-them, another one each time, for as long as that joins groups. Only pairs that this leaves in
+them, another one each time, which joins most groups cheaply. Only pairs that this leaves in
 different groups are compared with each other. Parity bitmaps rule out most pairs that differ
 too much before their texts are read.
 """
@@ -33,6 +33,7 @@ from lodgepanel.llm.tables import read_table, written
 from lodgepanel.workspace import sized_lookup
 
 BITMAP = 4  # words of 64 bits
+ROUNDS = 3  # of comparisons with one member of each bucket; changes the cost, not the result
 FEW_DIFFERENCES = 6  # up to here, bands use one-deletion neighbourhoods for all sets
 
 
@@ -212,17 +213,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     open_ones = written(keys.where("least != most").select("key", "node", "root").distinct(), "buckets")
 
     traits = nodes.select("node", "n_shingles", *bits)
-    groups, turn = None, 0
-    while True:
+    groups = None
+    for turn in range(ROUNDS):
         one = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")).over(bucket)
         pairs = open_ones.withColumn("one", one).where("root != one.root").select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b")).distinct()
         pairs = pairs.join(traits.alias("x"), F.col("a") == F.col("x.node")).join(traits.alias("y"), F.col("b") == F.col("y.node"))
         links = written(verified_links(written(pairs.where(_may_link(percent)).select("a", "b"), "pairs"), docs, nodes, words, percent), "verified")
-        if groups is not None and links.isEmpty():
-            break
         groups = joined_groups(groups, links)
         open_ones = still_apart(open_ones, groups, several)
-        turn += 1
 
     x, y = (open_ones.join(traits, "node").alias(name) for name in "xy")
     apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
