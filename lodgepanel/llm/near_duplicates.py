@@ -33,7 +33,7 @@ from lodgepanel.llm.tables import read_table, written
 from lodgepanel.workspace import sized_lookup
 
 BITMAP = 4  # words of 64 bits
-ROUNDS = 3  # of comparisons with one member of each bucket; changes the cost, not the result
+ROUNDS = 2  # of comparisons with one member of each bucket; changes the cost, not the result
 FEW_DIFFERENCES = 6  # up to here, bands use one-deletion neighbourhoods for all sets
 
 
