@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SIX_DIGITS = r"^[0-9]{6}$"
+_SIX_DIGITS = r"\A[0-9]{6}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -268,3 +268,16 @@ def test_revision_latency_by_hand(spark):
     assert math.isclose(jan["p90_days"], 8.95) and math.isclose(jan["max_days"], 10.0)
     assert (feb["n_corrections"], feb["n_unmatched"]) == (1, 0)
     assert feb["median_days"] == feb["max_days"] == 30.0
+
+
+def test_period_with_a_line_feed_is_malformed(spark):
+    from lodgepanel.functions.calendar import is_six_digits
+
+    periods = spark.createDataFrame([("201905",), ("201905\n",), ("\n201905",), (None,)], "period string")
+    assert [row[0] for row in periods.select(is_six_digits("period")).collect()] == [True, False, False, False]
+
+
+def test_p_value_with_very_many_degrees_of_freedom():
+    from lodgepanel.operators.solvers import t_two_sided_p
+
+    assert abs(t_two_sided_p(1.959964, 1e8) - 0.05) < 1e-6
