@@ -2,8 +2,8 @@
 
 A window partitioned by a whole series (a municipality, an establishment and country)
 sorts that series in one task, and a big municipality can hold a large share of all
-rows. Here each series is cut into blocks, one per month (and, optionally, per range of
-``row_id`` within the month). Windows run per block. The few rows a block needs from
+rows. Here each series is cut into blocks, one per month and range of ``row_id``, so that a
+block holds at most ``BLOCK_ROWS`` rows however many one month has. Windows run per block. The few rows a block needs from
 earlier blocks (at most ``depth`` of them) come from a small table of block tails: per
 block, its last ``depth`` values. A window over that table, one row per block, assembles
 the carry-in of every block.
@@ -20,6 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Width of the row_id range of a block. As row ids are distinct, also its largest number of rows.
+BLOCK_ROWS = 1_000_000
+
 
 def _attach_carry(rows: DataFrame, carry: DataFrame, block: Sequence[str]) -> DataFrame:
     """Left join of the block carry-in onto rows; NULL block keys match each other."""
@@ -32,7 +35,7 @@ def _attach_carry(rows: DataFrame, carry: DataFrame, block: Sequence[str]) -> Da
 
 
 def block_tails(
-    df: DataFrame, by: Sequence[str], order: str, tie: str, value: str, depth: int, split: Column | None = None
+    df: DataFrame, by: Sequence[str], order: str, tie: str, value: str, depth: int, block_rows: int = BLOCK_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """Rows with their position in the block, and per-block carry-in of earlier values.
 
@@ -42,8 +45,7 @@ def block_tails(
     ``depth`` values, oldest first, NULL-padded in front.
     """
     by = list(by)
-    blk = split if split is not None else F.lit(0)
-    rows = df.withColumn("_blk", blk.cast("long"))
+    rows = df.withColumn("_blk", F.floor(F.col(tie) / block_rows))
     block = [*by, order, "_blk"]
     w = Window.partitionBy(*block).orderBy(tie)
     rows = rows.withColumns(
@@ -80,16 +82,16 @@ def with_history(
     depth: int,
     order: str = "period",
     tie: str = "row_id",
-    split: Column | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Adds ``prev_1 .. prev_<depth>``: the values of the previous rows of the series.
 
     ``by`` names the series (NULL keys form one series), rows are ordered by ``order``
-    then ``tie``. ``split``, an expression non-decreasing in ``tie``, cuts a month of a
-    series into several blocks when single months are too large for one task.
+    then ``tie``, a distinct whole number. Each range of ``block_rows`` of its values in a
+    month of a series is a block of its own.
     """
     by = list(by)
-    rows, carry = block_tails(df, by, order, tie, value, depth, split)
+    rows, carry = block_tails(df, by, order, tie, value, depth, block_rows)
     joined = _attach_carry(rows, carry, [*by, order, "_blk"])
     rn = F.col("_rn")
     prev = {}
@@ -120,22 +122,35 @@ def rolling_row_means(df: DataFrame, y: str, by: Sequence[str], sizes: Sequence[
     return hist.withColumns(means).drop(*[f"prev_{j}" for j in range(1, depth + 1)])
 
 
-def row_lags(df: DataFrame, y: str, by: Sequence[str], n: int, **kw) -> DataFrame:
-    """Adds ``lag_1 .. lag_<n>``: ``y`` of the i-th previous row of the series."""
-    hist = with_history(df, by, y, n, **kw)
-    return hist.withColumns({f"lag_{i}": F.col(f"prev_{i}") for i in range(1, n + 1)}).drop(
-        *[f"prev_{i}" for i in range(1, n + 1)]
-    )
+def row_lags(
+    df: DataFrame, y: str, by: Sequence[str], n: int, order: str = "period", tie: str = "row_id"
+) -> DataFrame:
+    """Adds ``lag_1 .. lag_<n>``: ``y`` of the i-th previous row of the series.
+
+    Meant for series with few rows a month, such as one establishment's guests from one
+    country: each series is sorted in one task, after a single shuffle.
+    """
+    w = Window.partitionBy(*by).orderBy(order, tie)
+    return df.withColumns({f"lag_{i}": F.lag(y, i).over(w) for i in range(1, n + 1)})
 
 
 def prior_month_means(
-    df: DataFrame, y: str, by: Sequence[str], sizes: Sequence[int], order: str = "period", tie: str = "row_id"
+    df: DataFrame,
+    y: str,
+    by: Sequence[str],
+    sizes: Sequence[int],
+    order: str = "period",
+    tie: str = "row_id",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Adds ``mean_<k>m`` over the last k rows of the series that lie in earlier months
     than the row; NULL if fewer than k exist or one is NULL. Never uses the row's month."""
     depth = max(sizes)
     by = list(by)
-    rows, carry = block_tails(df, by, order, tie, y, depth)
+    rows, carry = block_tails(df, by, order, tie, y, depth, block_rows)
+    # What the first block of a month gets from before is all from earlier months.
+    month = Window.partitionBy(*by, order).orderBy("_blk")
+    carry = carry.withColumn("_carry", F.first("_carry").over(month))
     joined = _attach_carry(rows, carry, [*by, order, "_blk"])
     means = {}
     for k in sizes:

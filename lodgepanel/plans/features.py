@@ -3,8 +3,6 @@ tables of the top countries, and the leak-free features used for imputation."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgepanel.functions.calendar import month_index, period_month, period_year, month_start, year_quarter
@@ -15,7 +13,7 @@ from lodgepanel.operators.ingest import drop_repeated_loads
 from lodgepanel.plans.panel import merged_panel
 from lodgepanel.schema import LAG_DEPTH, MEASURES, ROLLING_SIZES
 from lodgepanel.sources.tables import read_table
-from lodgepanel.workspace import sized_lookup, stage_table
+from lodgepanel.workspace import sized_lookup, source_key, stage_table
 
 # How each measure collapses its rolling means to one row per establishment-month.
 COLLAPSE = {"tourists": "mean", "nights": "first"}
@@ -110,7 +108,7 @@ def top_country_cut(spark: SparkSession, data_dir: str, y: str, k: int = TOP_K)
         panel = merged_panel(spark, data_dir)
         return agg.keep_groups(panel, agg.top_groups(panel, "country", y, k), "country")
 
-    return stage_table(spark, ("cut", os.path.abspath(data_dir), y, k), build)
+    return stage_table(spark, ("cut", source_key(spark, data_dir), y, k), build)
 
 
 def select_top_countries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +126,7 @@ def features(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
     """
     return stage_table(
         spark,
-        ("features", os.path.abspath(data_dir), y),
+        ("features", source_key(spark, data_dir), y),
         lambda: feat.feature_table(top_country_cut(spark, data_dir, y), y, COLLAPSE[y]),
         partition_by=("country",),
     ).select(*feature_columns(y))

@@ -8,14 +8,12 @@ of jobs reads each of them instead of recomputing it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepanel.operators import linear, metrics, prepare
 from lodgepanel.plans.features import features
-from lodgepanel.workspace import stage_table
+from lodgepanel.workspace import source_key, stage_table
 
 FOLD_SEED = 2024
 SPLIT_SEED = 42
@@ -23,8 +21,8 @@ TEST_SHARE = 0.3
 N_FOLDS = 10
 
 
-def _key(data_dir: str, y: str, *rest) -> tuple:
-    return (os.path.abspath(data_dir), y, *rest)
+def _key(spark: SparkSession, data_dir: str, y: str) -> tuple:
+    return (source_key(spark, data_dir), y)
 
 
 def numeric_predictors(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
@@ -45,7 +43,7 @@ def country_profile(spark: SparkSession, data_dir: str, y: str = "tourists") ->
 def medians(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Exact median of each linear predictor per country over labelled rows."""
     return stage_table(
-        spark, ("medians",) + _key(data_dir, y), lambda: prepare.predictor_medians(features(spark, data_dir, y), y)
+        spark, ("medians",) + _key(spark, data_dir, y), lambda: prepare.predictor_medians(features(spark, data_dir, y), y)
     )
 
 
@@ -58,7 +56,7 @@ def varying(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFram
     """(country, variable) still varying after median filling."""
     return stage_table(
         spark,
-        ("varying",) + _key(data_dir, y),
+        ("varying",) + _key(spark, data_dir, y),
         lambda: prepare.varying_predictors(features(spark, data_dir, y), y, medians(spark, data_dir, y)),
     )
 
@@ -87,7 +85,7 @@ def holdout(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFram
         rows = rows.join(_eligible(tree_gate(spark, data_dir, y)), prepare.GROUP, "left_semi")
         return prepare.holdout_split(rows, TEST_SHARE, SPLIT_SEED)
 
-    return stage_table(spark, ("holdout",) + _key(data_dir, y), build)
+    return stage_table(spark, ("holdout",) + _key(spark, data_dir, y), build)
 
 
 def folds(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
@@ -98,7 +96,7 @@ def folds(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
         rows = feat.where(F.col(y).isNotNull()).join(_eligible(linear_gate(spark, data_dir, y)), prepare.GROUP, "left_semi")
         return prepare.assign_folds(rows, N_FOLDS, FOLD_SEED)
 
-    return stage_table(spark, ("folds",) + _key(data_dir, y), build)
+    return stage_table(spark, ("folds",) + _key(spark, data_dir, y), build)
 
 
 def _lasso_inputs(spark: SparkSession, data_dir: str, y: str):
@@ -129,7 +127,7 @@ def lasso_selection(spark: SparkSession, data_dir: str, y: str = "tourists") ->
         fit = linear.lasso_cv(per_fold, mask, xs)
         return fit.where(F.col("variable") != linear.INTERCEPT)
 
-    return stage_table(spark, ("lasso_cv",) + _key(data_dir, y), build)
+    return stage_table(spark, ("lasso_cv",) + _key(spark, data_dir, y), build)
 
 
 def _ols_fit(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
@@ -140,13 +138,13 @@ def _ols_fit(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
         xs = sorted(r[0] for r in selection.select("variable").distinct().collect())
         return linear.ols_fit(features(spark, data_dir, y), y, selection, xs)
 
-    return stage_table(spark, ("ols_fit",) + _key(data_dir, y), build)
+    return stage_table(spark, ("ols_fit",) + _key(spark, data_dir, y), build)
 
 
 def ols_coefficients(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """OLS estimate, standard error, t and p per country and term."""
     fit = _ols_fit(spark, data_dir, y)
-    return stage_table(spark, ("ols_coef",) + _key(data_dir, y), lambda: linear.ols_coefficient_table(fit))
+    return stage_table(spark, ("ols_coef",) + _key(spark, data_dir, y), lambda: linear.ols_coefficient_table(fit))
 
 
 def ols_fit_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
@@ -155,7 +153,7 @@ def ols_fit_summary(spark: SparkSession, data_dir: str, y: str = "tourists") ->
     selection = lasso_selection(spark, data_dir, y).select("country", "variable")
     return stage_table(
         spark,
-        ("ols_summary",) + _key(data_dir, y),
+        ("ols_summary",) + _key(spark, data_dir, y),
         lambda: linear.ols_summary(features(spark, data_dir, y), y, selection, fit),
     )
 

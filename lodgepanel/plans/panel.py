@@ -7,26 +7,20 @@ write. ``merged_panel`` applies the corrections on top of the clean panel.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgepanel.operators import ingest, revisions
 from lodgepanel.schema import PANEL_COLUMNS
 from lodgepanel.sources.tables import read_table
-from lodgepanel.workspace import stage_table
-
-
-def _key(data_dir: str) -> str:
-    return os.path.abspath(data_dir)
+from lodgepanel.workspace import source_key, stage_table
 
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged reports (see ``ingest.flag_reports``), written once per application."""
     return stage_table(
         spark,
-        ("ingested", _key(data_dir)),
+        ("ingested", source_key(spark, data_dir)),
         lambda: ingest.flag_reports(read_table(spark, data_dir, "reports")),
         partition_by=("status",),
     )
@@ -46,7 +40,7 @@ def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel: clean report rows with corrections applied, written once per application."""
     return stage_table(
         spark,
-        ("panel", _key(data_dir)),
+        ("panel", source_key(spark, data_dir)),
         lambda: revisions.apply_revisions(
             clean_panel(spark, data_dir),
             read_table(spark, data_dir, "revisions"),

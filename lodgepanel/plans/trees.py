@@ -7,7 +7,6 @@ measure, so predictions, node tables, summaries and importances share one fit.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,15 +15,22 @@ from pyspark.sql import functions as F
 from lodgepanel.operators import metrics, prepare, trees
 from lodgepanel.plans.features import features
 from lodgepanel.plans.models import holdout, tree_gate
+from lodgepanel.workspace import source_key, stage_table
 
 _LOCK = threading.Lock()
 _MODELS: dict[tuple, dict] = {}
 
 
 def _split_rows(spark: SparkSession, data_dir: str, y: str):
+    """Training and held-out rows, stored once with a folder per country; the predictors."""
     feat = features(spark, data_dir, y)
     xs = prepare.tree_predictors(feat, y)
-    rows = feat.join(holdout(spark, data_dir, y).select("row_id", "is_test"), "row_id")
+    rows = stage_table(
+        spark,
+        ("split_rows", source_key(spark, data_dir), y),
+        lambda: feat.join(holdout(spark, data_dir, y).select("row_id", "is_test"), "row_id"),
+        partition_by=(prepare.GROUP,),
+    )
     return rows, xs
 
 
@@ -35,7 +41,7 @@ def _eligible_countries(spark: SparkSession, data_dir: str, y: str) -> list[int]
 
 def fitted(spark: SparkSession, data_dir: str, y: str, kind: str) -> tuple[dict, list[str]]:
     """Per-country models of ``kind`` ('tree' or 'forest') and their predictor names."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), y, kind)
+    key = (spark.sparkContext.applicationId, source_key(spark, data_dir), y, kind)
     rows, xs = _split_rows(spark, data_dir, y)
     with _LOCK:
         models = _MODELS.get(key)

@@ -13,16 +13,18 @@ sub-folder.
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Callable, Hashable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _RUN_ID = uuid.uuid4().hex[:12]
 _LOCK = threading.Lock()
-_STAGES: dict[tuple, str] = {}
+_STAGES: dict[tuple, tuple[str, StructType]] = {}
 
 # Largest lookup table, in rows, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -44,6 +46,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+def source_key(spark: SparkSession, data_dir: str) -> str:
+    """Names the present content of a data folder: its path and a digest of the paths, sizes
+    and modification times of its Parquet files. Only the file listing is read."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(f"{data_dir.rstrip('/')}/*.parquet")
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    )
+    n, digest = files.agg(F.count(F.lit(1)), F.sum("h")).first()
+    return f"{data_dir}@{n}:{digest}"
+
+
 def stage_table(
     spark: SparkSession,
     key: Hashable,
@@ -52,23 +67,25 @@ def stage_table(
 ) -> DataFrame:
     """Build ``build()`` once per application and key, write it as Parquet, read it back.
 
-    The key must name the inputs that determine the table (for example the data folder
-    and the measure), so two different inputs never share a table. ``partition_by``
+    The key must name the inputs that determine the table (for example ``source_key`` of the
+    data folder and the measure), so two different inputs never share a table. ``partition_by``
     lays the table out in folders so later filters on those columns prune files.
     """
     full_key = (spark.sparkContext.applicationId, key)
     with _LOCK:
-        path = _STAGES.get(full_key)
-    if path is None:
-        name = "-".join(str(part).replace("/", "_")[-40:] for part in (key if isinstance(key, tuple) else (key,)))
+        stage = _STAGES.get(full_key)
+    if stage is None:
+        name = "-".join(re.sub(r"\W+", "_", str(part))[-40:] for part in (key if isinstance(key, tuple) else (key,)))
         path = work_path(spark, name)
-        writer = build().write.mode("errorifexists")
+        table = build()
+        writer = table.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         with _LOCK:
-            _STAGES[full_key] = path
-    return spark.read.parquet(path)
+            stage = _STAGES[full_key] = (path, table.schema)
+    path, schema = stage
+    return spark.read.schema(schema).parquet(path)
 
 
 def written_lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:

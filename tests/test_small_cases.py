@@ -75,7 +75,7 @@ def test_rolling_rows_short_and_null_frames(nine):
 
 def test_rolling_rows_split_blocks_agree(nine):
     plain = frames.rolling_row_means(nine, "tourists", ["municipality"], [3])
-    split = frames.rolling_row_means(nine, "tourists", ["municipality"], [3], split=F.col("row_id"))
+    split = frames.rolling_row_means(nine, "tourists", ["municipality"], [3], block_rows=1)
     assert by_row(plain, "mean_3m") == by_row(split, "mean_3m")
 
 
@@ -281,3 +281,19 @@ def test_p_value_with_very_many_degrees_of_freedom():
     from lodgepanel.operators.solvers import t_two_sided_p
 
     assert abs(t_two_sided_p(1.959964, 1e8) - 0.05) < 1e-6
+
+
+def test_one_dominant_municipality_month_is_cut_into_bounded_blocks(spark):
+    rows = [(i, i % 40, 201801 if i < 900 else 201802, 211, i * i % 97) for i in range(1000)]
+    panel = spark.createDataFrame(rows, "row_id long, unit_id long, period int, municipality int, tourists long")
+    placed, _ = frames.block_tails(panel, ["municipality"], "period", "row_id", "tourists", 3, block_rows=100)
+    blocks = [r["count"] for r in placed.groupBy("municipality", "period", "_blk").count().collect()]
+    assert len(blocks) == 10 and max(blocks) == 100
+    for means in (frames.rolling_row_means, frames.prior_month_means):
+        cut, whole = (by_row(means(panel, "tourists", ["municipality"], [3], block_rows=n), "mean_3m") for n in (100, 1000))
+        assert cut == whole and any(v is not None for v in cut)
+
+
+def test_lags_take_one_shuffle(nine):
+    plan = frames.row_lags(nine, "tourists", ["unit_id", "country"], 12)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepanel.operators import ingest, trees
+from lodgepanel.plans import panel
 from lodgepanel.sources import stage_csv
 from lodgepanel.streaming import jobs as streams
 
@@ -133,3 +134,23 @@ def test_stage_csv_sorted_write_reads_back_in_order(spark):
             got += [(int(r["row_id"]), r["k"], r["d"]) for r in csv.DictReader(fh)]
     nulls_last = sorted(rows, key=lambda r: (r[1] is None, r[1] if r[1] is not None else 0, r[2], r[0]))
     assert got == [(r[0], "NA" if r[1] is None else str(r[1]), str(r[2])) for r in nulls_last]
+
+
+def test_forest_does_not_depend_on_order_or_partitions(spark):
+    rows = [(i, 1, float(i * 7 % 101), float(i * 13 % 89), float(i * i % 53)) for i in range(400)]
+    schema = "row_id long, country int, a double, b double, y double"
+    copies = spark.createDataFrame(rows, schema).repartition(7), spark.createDataFrame(rows[::-1], schema).coalesce(2)
+    got = []
+    for df in copies:
+        models = trees.fit_by_country(df, "y", ["a", "b"], [1], lambda: trees.forest_estimator(10, 6, 42))
+        got.append({r["row_id"]: r["prediction"] for r in trees.predict_by_country(copies[0], "y", ["a", "b"], models).collect()})
+    assert got[0] == got[1]
+
+
+def test_stage_tables_follow_their_input(spark, sf001_dir):
+    folder = tempfile.mkdtemp(prefix="changing-")
+    table = pq.read_table(os.path.join(sf001_dir, "reports.parquet"))
+    for n in (300, 100):
+        pq.write_table(table.slice(0, n), os.path.join(folder, "reports.parquet"))
+        batch = ingest.accepted_rows(ingest.flag_reports(spark.read.parquet(os.path.join(folder, "reports.parquet"))))
+        assert panel.ingest_reports_job(spark, folder).count() == batch.count() > 0
