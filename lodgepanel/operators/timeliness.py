@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ def late_form_counts(forms: DataFrame, grace_days: int = 10) -> DataFrame:
     )
 
 
-def expected_units(establishments: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """(unit_id, date) for every month an establishment is registered, not closed and open.
+def expected_units(
+    establishments: DataFrame, first_month: dt.date, last_month: dt.date, keep: Sequence[str] = ()
+) -> DataFrame:
+    """(unit_id, date), and the columns ``keep`` of the register, for every month an establishment is registered, not closed and open.
 
     Each establishment expands to the months of its own registration span, so the plan is
     a generator over the register, not a join with a calendar.
@@ -43,9 +46,9 @@ def expected_units(establishments: DataFrame, first_month: dt.date, last_month:
     hi = F.least(F.coalesce(F.trunc("closed_on", "month"), F.lit(last_month)), F.lit(last_month))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
     return (
-        establishments.select("unit_id", "open_months", F.explode(months).alias("date"))
+        establishments.select("unit_id", *keep, "open_months", F.explode(months).alias("date"))
         .where(F.col("open_months").isNull() | F.array_contains("open_months", F.month("date")))
-        .select("unit_id", "date")
+        .select("unit_id", *keep, "date")
     )
 
 
@@ -82,3 +85,26 @@ def response_rates(
         F.when(F.col("_n") > 0, F.col("_mt") / F.col("_n")).alias("missing_tourists"),
         F.when(F.col("_n") > 0, F.col("_mn") / F.col("_n")).alias("missing_nights"),
     )
+
+
+def nonresponse_adjusted_totals(
+    panel: DataFrame, establishments: DataFrame, first_month: dt.date, last_month: dt.date
+) -> DataFrame:
+    """Per month and province of the register: observed sums of the establishments expected to
+    report, and estimates in which each missing form counts as the average form.
+
+    An estimate is NULL where no expected establishment reported.
+    """
+    forms = panel.groupBy("unit_id", period_date("period").alias("date")).agg(
+        F.sum("tourists").alias("_t"), F.sum("nights").alias("_n"), F.lit(1).alias("_form")
+    )
+    expected = expected_units(establishments, first_month, last_month, keep=["province"])
+    totals = expected.join(forms, ["unit_id", "date"], "left").groupBy("date", "province").agg(
+        F.count(F.lit(1)).alias("n_expected"),
+        F.count("_form").alias("n_reporting"),
+        F.coalesce(F.sum("_t"), F.lit(0)).alias("tourists"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("nights"),
+    )
+    return totals.withColumns(
+        {f"{y}_estimated": F.try_divide(F.col(y).cast("double") * F.col("n_expected"), F.col("n_reporting")) for y in ("tourists", "nights")}
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgepanel.operators import aggregates as agg
 from lodgepanel.operators import timeliness
+from lodgepanel.operators.plausibility import implausible_lines
 from lodgepanel.plans.panel import clean_panel, merged_panel
 from lodgepanel.schema import MEASURES
 from lodgepanel.sources.tables import read_table
@@ -96,3 +97,16 @@ def approx_units_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_country_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of tourists and nights per report line, per country."""
     return agg.quantiles_by_group(merged_panel(spark, data_dir), "country", MEASURES)
+
+
+def nonresponse_adjusted_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly tourists and nights per province, scaled up to all open establishments."""
+    register = read_table(spark, data_dir, "establishments")
+    return timeliness.nonresponse_adjusted_totals(
+        merged_panel(spark, data_dir), register, SURVEY_FIRST_MONTH, SURVEY_LAST_MONTH
+    )
+
+
+def flag_implausible_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel lines with fewer nights than tourists or more nights than beds allow."""
+    return implausible_lines(merged_panel(spark, data_dir), read_table(spark, data_dir, "establishments"))

@@ -26,6 +26,8 @@ CASES = {
     "country_year_ranking": (reports.country_year_ranking_job, "country_year_ranking", ["year", "country"]),
     "year_over_year": (reports.year_over_year_job, "year_over_year", ["country", "date"]),
     "response_rates": (reports.response_rates_job, "response_rates", ["date"]),
+    "nonresponse_adjusted_totals": (reports.nonresponse_adjusted_totals_job, "nonresponse_adjusted_totals", ["date", "province"]),
+    "flag_implausible_lines": (reports.flag_implausible_lines_job, "implausible_lines", ["row_id"]),
     "late_report_share": (reports.late_report_share_job, "late_report_share", ["date"]),
     "calendar_columns": (features.calendar_columns_job, "calendar_columns", ["row_id"]),
     "area_month_means": (features.area_month_means_job, "area_month_means", ["level", "code", "date"]),
