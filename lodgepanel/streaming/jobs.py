@@ -10,6 +10,8 @@ checkpoint folder next to its output, so a stopped job resumes where it left off
   batch touched; each emission is appended with its batch id to a log, and readers take
   the latest batch per form. A retried batch rewrites the same values, so the log stays
   correct without deleting anything.
+- The table of monthly totals is brought up to date in every batch: only months that the
+  batch touched are added up again, from the forms' log, which has a folder per month.
 - Corrections keep the winning version per report line in state (latest ``received_at``,
   then highest ``revision_id``), whatever their arrival order, logged the same way; the
   current panel is the clean panel merged with the logged winners.
@@ -33,11 +35,14 @@ from lodgepanel.workspace import work_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files: int | None = None) -> DataFrame:
-    """Parquet files matching ``glob`` in ``folder``, read as a stream with ``schema``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet files in ``folder``, and those in its sub-folders, whose own or whose folder's
+    name matches ``glob``, read as a stream with ``schema``. So a table can be one file or a
+    folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # In braces a plain name is a pattern too, which may stand for a file as well as a folder.
+    return reader.parquet(f"{folder}/{{{glob}}}")
 
 
 def _run(query) -> None:
@@ -90,16 +95,19 @@ def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 
 
+def form_states(reports: DataFrame) -> DataFrame:
+    """period, unit_id, sums and first arrival of every form in a stream of raw reports."""
+    return ingest.accepted_rows(ingest.flag_reports(reports)).groupBy("period", "unit_id").agg(
+        F.sum("tourists").alias("tourists"), F.sum("nights").alias("nights"), F.min("received_at").alias("arrival")
+    )
+
+
 def form_state_stream(
     spark: SparkSession, source: str, out: str, glob: str = "reports.parquet", max_files: int | None = None
 ) -> DataFrame:
     """Run the per-form state stream; returns the current state of every form:
     period, unit_id, tourists, nights (NULL if all missing), arrival."""
-    rows = ingest.accepted_rows(ingest.flag_reports(file_stream(spark, source, RAW_REPORTS_SCHEMA, glob, max_files)))
-    forms = rows.groupBy("period", "unit_id").agg(
-        F.sum("tourists").alias("tourists"), F.sum("nights").alias("nights"), F.min("received_at").alias("arrival")
-    )
-    _run(_logged_update(forms, out, "forms"))
+    _run(_logged_update(form_states(file_stream(spark, source, RAW_REPORTS_SCHEMA, glob, max_files)), out, "forms"))
     return latest(spark.read.parquet(f"{out}/forms"), ["period", "unit_id"])
 
 
@@ -110,6 +118,35 @@ def monthly_totals_from_forms(forms: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals_stream(
+    spark: SparkSession, source: str, out: str, glob: str = "reports.parquet", max_files: int | None = None
+) -> DataFrame:
+    """Run the totals stream over what has arrived; returns the table of monthly totals.
+
+    Rerunning with the same ``out`` continues from the saved progress.
+    """
+    forms = form_states(file_stream(spark, source, RAW_REPORTS_SCHEMA, glob, max_files))
+    log, totals = f"{out}/forms", f"{out}/totals"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        batch.select("*", tag).write.mode("append").partitionBy("period").parquet(log)
+        logged = batch.sparkSession.read.schema(batch.select("*", tag).schema).parquet(log)
+        # One number per month of the survey at most.
+        months = [r[0] for r in logged.where(F.col("batch_id") == batch_id).select("period").distinct().collect()]
+        current = latest(logged.where(F.col("period").isin(months)), ["period", "unit_id"])
+        monthly_totals_from_forms(current).select("*", tag).write.mode("append").parquet(totals)
+
+    _run(
+        forms.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoints/totals")
+        .foreachBatch(update)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return latest(spark.read.parquet(totals), ["date"])
+
+
 def revision_winners_stream(
     spark: SparkSession, data_dir: str, out: str, glob: str = "revisions.parquet", max_files: int | None = None
 ) -> DataFrame:
@@ -144,8 +181,8 @@ def stream_ingest_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals kept current by the per-form state stream."""
-    return monthly_totals_from_forms(form_state_stream(spark, data_dir, work_path(spark, "stream-forms")))
+    """Monthly totals kept current while report lines stream in."""
+    return monthly_totals_stream(spark, data_dir, work_path(spark, "stream-totals"))
 
 
 def stream_late_forms_job(spark: SparkSession, data_dir: str) -> DataFrame:

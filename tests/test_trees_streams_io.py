@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepanel.operators import ingest, trees
-from lodgepanel.plans import panel
+from lodgepanel.plans import features, panel, stages
 from lodgepanel.sources import stage_csv
 from lodgepanel.streaming import jobs as streams
 
@@ -154,3 +154,47 @@ def test_stage_tables_follow_their_input(spark, sf001_dir):
         pq.write_table(table.slice(0, n), os.path.join(folder, "reports.parquet"))
         batch = ingest.accepted_rows(ingest.flag_reports(spark.read.parquet(os.path.join(folder, "reports.parquet"))))
         assert panel.ingest_reports_job(spark, folder).count() == batch.count() > 0
+
+
+def test_streams_read_tables_that_are_folders_and_keep_totals_over_restarts(spark, sf001_dir):
+    table = pq.read_table(os.path.join(sf001_dir, "reports.parquet"))
+    source, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="totals-")
+    folder = os.path.join(source, "reports.parquet")
+    os.mkdir(folder)
+    half = table.num_rows // 2
+    pq.write_table(table.slice(half), os.path.join(folder, "part-0.parquet"))
+    first = streams.monthly_totals_stream(spark, source, out).count()
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-1.parquet"))
+    got = {r["date"]: tuple(r[1:]) for r in streams.monthly_totals_stream(spark, source, out).collect()}
+    from lodgepanel.operators.aggregates import monthly_totals
+
+    clean = ingest.accepted_rows(ingest.flag_reports(spark.read.parquet(folder)))
+    assert got == {r["date"]: tuple(r[1:]) for r in monthly_totals(clean).collect()}
+    assert 0 < first <= len(got)
+
+
+def test_stage_csv_accepts_an_unnamed_row_label(spark):
+    schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("a", T.LongType())])
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "labels.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('"","a"\n"1",5\n"2",NA\n')
+    assert [tuple(r) for r in stage_csv.read_stage_csv(spark, path, schema).collect()] == [(1, 5), (2, None)]
+    other = T.StructType([schema.fields[0], T.StructField("b", T.LongType())])
+    with pytest.raises(ValueError):
+        stage_csv.read_stage_csv(spark, path, other)
+
+
+def test_positions_follow_the_sort_without_gaps(spark):
+    df = spark.createDataFrame([(i, i * 7 % 5) for i in range(500)], "row_id long, k int").repartition(6)
+    got = [(r["k"], r["row_id"]) for r in stages.numbered(df, ["k", "row_id"]).orderBy("position").collect()]
+    assert got == sorted(got) and len(got) == 500
+    assert {r[0] for r in stages.numbered(df, ["k", "row_id"]).select("position").collect()} == set(range(1, 501))
+
+
+def test_sorted_features_and_export_cover_the_feature_tables(spark, sf001_dir):
+    n = {y: features.features(spark, sf001_dir, y).count() for y in ("tourists", "nights")}
+    last = stages.write_sorted_features_job(spark, sf001_dir).groupBy("measure").agg(F.max("position"), F.count("row_id"))
+    assert {r[0]: (r[1], r[2]) for r in last.collect()} == {y: (k, k) for y, k in n.items()}
+    first, again = (stages.export_features_by_country_job(spark, sf001_dir) for _ in range(2))
+    for counts in (first, again):
+        assert {r[0]: r[1] for r in counts.groupBy("measure").agg(F.sum("n_rows")).collect()} == n
