@@ -107,17 +107,16 @@ def median_filled(df: DataFrame, y: str, medians: DataFrame, xs: Sequence[str] |
     )
 
 
-def varying_predictors(df: DataFrame, y: str, medians: DataFrame) -> DataFrame:
-    """(country, variable) whose median-filled labelled values are not all equal."""
+def varying_predictors(df: DataFrame, y: str) -> DataFrame:
+    """(country, variable) whose labelled values are not all equal once gaps are median-filled.
+
+    A median lies between the smallest and the largest value, so filling can't change
+    whether those two differ.
+    """
     xs = linear_predictors(df, y)
-    filled = median_filled(df.where(F.col(y).isNotNull()), y, medians, xs)
-    long = filled.select(GROUP, *xs).unpivot([GROUP], xs, "variable", "value")
-    return (
-        long.groupBy(GROUP, "variable")
-        .agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-        .where(F.col("_lo") < F.col("_hi"))
-        .select(GROUP, "variable")
-    )
+    vary = [F.when(F.min(x) < F.max(x), F.lit(x)) for x in xs]
+    found = df.where(F.col(y).isNotNull()).groupBy(GROUP).agg(F.array_compact(F.array(*vary)).alias("_found"))
+    return found.select(GROUP, F.explode("_found").alias("variable"))
 
 
 def linear_gate(profile: DataFrame, varying: DataFrame, min_rows: int = 5, min_distinct: int = 2) -> DataFrame:

@@ -57,7 +57,7 @@ def varying(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFram
     return stage_table(
         spark,
         ("varying",) + _key(spark, data_dir, y),
-        lambda: prepare.varying_predictors(features(spark, data_dir, y), y, medians(spark, data_dir, y)),
+        lambda: prepare.varying_predictors(features(spark, data_dir, y), y),
     )
 
 

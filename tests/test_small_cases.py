@@ -297,3 +297,22 @@ def test_one_dominant_municipality_month_is_cut_into_bounded_blocks(spark):
 def test_lags_take_one_shuffle(nine):
     plan = frames.row_lags(nine, "tourists", ["unit_id", "country"], 12)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_gates_and_profile_of_small_countries(spark):
+    rows = [(i, 1, float(i % 3), 4.0, i) for i in range(6)] + [(10 + i, 2, None, 1.0, 7) for i in range(6)]
+    rows += [(20, 3, 1.0, 1.0, 1), (21, 3, 2.0, None, None)]
+    df = spark.createDataFrame(rows, "row_id long, country int, a double, b double, tourists long")
+    varying = prepare.varying_predictors(df, "tourists")
+    assert {tuple(r) for r in varying.collect()} == {(1, "a")}
+    profile = prepare.country_profile(df, "tourists")
+    assert {tuple(r) for r in profile.collect()} == {(1, 6, 6, 6, 6), (2, 6, 6, 0, 1), (3, 2, 1, 1, 1)}
+    gate = {r["country"]: r["reason"] for r in prepare.linear_gate(profile, varying).collect()}
+    assert gate == {1: None, 2: "constant_target", 3: "too_few_rows"}
+    assert {r["reason"] for r in prepare.tree_gate(df, "tourists").collect()} == {"too_few_labelled"}
+
+
+def test_medians_of_large_and_small_groups_agree(spark):
+    df = spark.range(2001).select(F.lit(1).alias("g"), ((F.col("id") * 37) % 2003).cast("double").alias("v"))
+    small, large = (quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5], small_group=n).first() for n in (5000, 10))
+    assert tuple(small) == tuple(large)
