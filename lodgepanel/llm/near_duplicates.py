@@ -61,10 +61,14 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def band_starts(percent: int, largest: int) -> list[int]:
-    """First set size of each band; a partner of a larger size lies in the same or the next band."""
+    """First set size of each band; a partner of a larger size lies in the same or the next band.
+
+    Bands span the allowed ratio of sizes twice, so that about half of all sets have no larger
+    partner in the next band and need no keys for it.
+    """
     starts = [1]
     while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
+        starts.append((starts[-1] * 100 // percent) * 100 // percent + 1)
     return starts
 
 
@@ -78,7 +82,7 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
     starts = band_starts(percent, size * 100 // percent)
     own = int(np.searchsorted(starts, size, side="right")) - 1
     for band in range(own, own + 1 + (size * 100 // percent >= starts[own + 1])):
-        most = 2 * (starts[band] * 100 // percent) * (100 - percent) // (100 + percent)
+        most = 2 * (starts[band + 1] - 1) * (100 - percent) // (100 + percent)
         if not most:
             continue  # sets this small are similar only if they are equal
         label = np.uint64(band << 40)
@@ -208,9 +212,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         ), "nodes",
     )
     bucket = Window.partitionBy("key")
+    # The largest shuffle: it carries nothing but keys and nodes.
+    keys = candidate_keys(docs, words, percent).withColumns({"least": F.min("node").over(bucket), "most": F.max("node").over(bucket)})
+    open_ones = written(keys.where("least != most").select("key", "node").distinct(), "buckets").withColumn("root", F.col("node"))
     several = {"least": F.min("root").over(bucket), "most": F.max("root").over(bucket)}
-    keys = candidate_keys(docs, words, percent).withColumn("root", F.col("node")).withColumns(several)
-    open_ones = written(keys.where("least != most").select("key", "node", "root").distinct(), "buckets")
 
     traits = nodes.select("node", "n_shingles", *bits)
     groups = None
