@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty, words, percent):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_signature(percent):
+    random = np.random.default_rng(percent)
+    for _ in range(1500):
+        union = np.unique(random.integers(0, 2**64, int(np.exp(random.uniform(2, 8))), dtype="u8"))
+        # As many items as the similarity allows lie in one of the two sets only.
+        single = random.permutation(len(union))[: len(union) * (100 - percent) // 100]
+        cut = int(random.integers(0, len(single) + 1))
+        x, y = (near_duplicates.signatures(np.delete(union, part), percent) for part in (single[:cut], single[cut:]))
+        assert not len(single) or len(np.intersect1d(x, y))
+
+
 def test_repeated_passage_stays_once(docs, rows, empty):
     found = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(docs).collect()}
     assert found[7].text == TEXTS[7] and "line1item1" not in found[8].text and found[8].text.startswith("Intro b b")
