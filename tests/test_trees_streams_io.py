@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgepanel.operators import ingest, trees
+from lodgepanel.operators import ingest, revisions, trees
 from lodgepanel.plans import features, panel, stages
 from lodgepanel.sources import stage_csv
 from lodgepanel.streaming import jobs as streams
@@ -173,6 +173,27 @@ def test_streams_read_tables_that_are_folders_and_keep_totals_over_restarts(spar
     assert 0 < first <= len(got)
 
 
+def test_streamed_corrections_match_the_merged_panel_after_restart(spark, sf001_dir):
+    source, out = tempfile.mkdtemp(prefix="corrections-in-"), tempfile.mkdtemp(prefix="corrections-out-")
+    for name in ("reports", "establishments"):
+        pq.write_table(pq.read_table(os.path.join(sf001_dir, f"{name}.parquet")), os.path.join(source, f"{name}.parquet"))
+    table = pq.read_table(os.path.join(sf001_dir, "revisions.parquet"))
+    folder = os.path.join(source, "revisions.parquet")
+    os.mkdir(folder)
+    half = table.num_rows // 2
+    # Later corrections come first, so the second run must not let earlier ones win.
+    pq.write_table(table.slice(half), os.path.join(folder, "part-0.parquet"))
+    first = streams.revision_winners_stream(spark, source, out).count()
+    pq.write_table(table.slice(0, half), os.path.join(folder, "part-1.parquet"))
+    winners = streams.revision_winners_stream(spark, source, out)
+    assert 0 < first < winners.count()
+    establishments = spark.read.parquet(os.path.join(sf001_dir, "establishments.parquet"))
+    got = revisions.apply_revisions(panel.clean_panel(spark, source), winners, establishments)
+    want = panel.merged_panel(spark, sf001_dir)
+    assert want.count() > 0 and got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_stage_csv_accepts_an_unnamed_row_label(spark):
     schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("a", T.LongType())])
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "labels.csv")
