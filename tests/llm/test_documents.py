@@ -92,6 +92,17 @@ def test_repeated_passage_stays_once(docs, rows, empty):
     assert line_chunks.remove_repeated_chunks(empty).count() == 0
 
 
+def test_repeated_short_lines_go_wherever_they_stand(spark):
+    verse = [f"verse {n} has six short words" for n in range(10)]
+    texts = [[f"own{k} line {n}" for n in range(k)] + verse + [f"own{k} end {n}" for n in range(3)] for k in range(12)]
+    # Blank lines inside a passage, one too short to go, and one that repeats itself.
+    texts += [[*verse[:5], "", *verse[5:]], ["only here", *verse[:2]], ["again and again and again"] * 8]
+    table = spark.createDataFrame([(10 + k, "\n".join(lines)) for k, lines in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id - 10: r.text.split("\n") for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert found[0] == texts[0] and found[12] == [""] and found[13] == texts[13] and found[14] == texts[14][:3]
+    assert all(found[k] == [line for line in texts[k] if line not in verse] for k in range(1, 12))
+
+
 def test_shards_are_even_and_gapless(spark, empty):
     table = spark.range(5000).select((F.col("id") % 7 % 2).alias("k"), "id", (F.col("id") % 50 + 1).alias("size"))
     placed = histogram_sort.balanced_shards(table, (F.col("k"), F.col("id")), F.col("size"), 4, piece_bytes=8000).toPandas()
