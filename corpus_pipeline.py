@@ -32,9 +32,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents that agree in 80 percent of their five-word shingles, the first stays."""
-    groups = near_duplicates.near_duplicate_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.without_near_duplicates(docs, words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

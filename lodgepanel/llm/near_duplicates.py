@@ -123,8 +123,8 @@ def node_of(items: np.ndarray) -> int | None:
     return int(np.array([xxhash.xxh3_64_intdigest(items.tobytes())], "u8").view("i8")[0]) if len(items) else None
 
 
-def shingle_nodes(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, number of shingles, node and bitmap of each document."""
+def shingle_nodes(docs: DataFrame, words: int, *carried: str) -> DataFrame:
+    """doc_id, number of shingles, node and bitmap of each document, and the ``carried`` long columns."""
     bits = [f"bits{k}" for k in range(BITMAP)]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,9 +132,10 @@ def shingle_nodes(docs: DataFrame, words: int) -> DataFrame:
             sets = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
             maps = np.array([parity_bitmap(s) for s in sets], "i8").reshape(-1, BITMAP)
             columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64()), *(pa.array(m) for m in maps.T.copy())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", *bits])
+            yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], ["doc_id", "n_shingles", "node", *bits, *carried])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in bits))
+    schema = "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in (*bits, *carried))
+    return docs.select(F.col("doc_id").cast("long"), "text", *carried).mapInArrow(describe, schema)
 
 
 def candidate_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -196,15 +197,11 @@ def still_apart(buckets: DataFrame, groups: DataFrame, several: dict[str, Column
     return written(now.withColumns(several).where("least != most").drop("least", "most"), "open-buckets")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest doc_id reachable over similar texts.
+def grouped_nodes(described: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """node, root and component_id of all nodes that stand for several rows or are linked.
 
-    Documents are linked when their sets of ``words``-word shingles have a Jaccard similarity
-    of ``percent`` hundredths or more. Texts that are null or have no word are linked with
-    nothing. Rows that repeat a doc_id give a row each; rows without a doc_id can't name their group.
-    Other columns of ``docs`` are left out.
+    ``described`` holds the ``shingle_nodes`` of ``docs``. Nodes of one group share their root.
     """
-    described = written(shingle_nodes(docs, words), "shingle-nodes")
     bits = [f"bits{k}" for k in range(BITMAP)]
     nodes = written(
         described.where(F.col("node").isNotNull()).groupBy("node").agg(
@@ -237,10 +234,43 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     roots = groups.select("root").distinct().join(nodes, F.col("root") == F.col("node")).select("node", "least_doc", "root")
     member = written(member.unionByName(roots).distinct(), "members")
     smallest = member.groupBy("root").agg(F.min("least_doc").alias("component_id"))
-    named = written(member.join(smallest, "root").select("node", "component_id"), "components")
+    return written(member.join(smallest, "root").select("node", "root", "component_id"), "components")
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id, the smallest doc_id reachable over similar texts.
+
+    Documents are linked when their sets of ``words``-word shingles have a Jaccard similarity
+    of ``percent`` hundredths or more. Texts that are null or have no word are linked with
+    nothing. Rows that repeat a doc_id give a row each; rows without a doc_id can't name their group.
+    Other columns of ``docs`` are left out.
+    """
+    described = written(shingle_nodes(docs, words), "shingle-nodes")
+    named = grouped_nodes(described, docs, words, percent).drop("root")
     return described.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group that ``near_duplicate_groups`` finds.
+
+    The row with the smallest doc_id stays; one without a doc_id only if the whole group has
+    none. Rows are told apart by doc_id and text, so a doc_id may repeat or be null. Of rows
+    that agree in both, any one stays. Texts without a word all stay.
+    """
+    keyed = docs.withColumns({"__id": F.col("doc_id").cast("long"), "__text": F.xxhash64("text")})
+    described = written(shingle_nodes(keyed, words, "__text"), "shingle-nodes")
+    keys = described.join(grouped_nodes(described, docs, words, percent), "node").groupBy("root", "doc_id", "__text").agg(F.count(F.lit(1)).alias("rows"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__text")
+    keys = written(keys, "grouped-rows")
+    first = keys.groupBy("root").agg(F.min(order).alias("first"))
+    chosen = keys.join(first, "root").select(F.col("doc_id").alias("id"), F.col("__text").alias("hash"), "rows", order.eqNullSafe(F.col("first")).alias("stays"))
+    chosen = written(chosen.where("rows > 1 or not stays"), "repeated-rows")
+    same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__text") == F.col("hash"))
+    single = keyed.join(chosen, same, "left_anti")
+    one = keyed.join(chosen.where("stays"), same, "left_semi").dropDuplicates(["__id", "__text"])
+    return single.unionByName(one).select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that agree in 85 percent of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), words=4, percent=85)

@@ -72,6 +72,16 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty, words, percent):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    other, third = (" ".join(f"{name}{k}" for k in range(60)) for name in ("other", "third"))
+    near = PROSE.replace("word30", "changed")
+    # Made up: rows loaded twice, copies without an id, and an id shared by a copy and a text of its own.
+    made = [(1, PROSE), (1, PROSE), (2, near), (3, near), (3, other), (None, third), (None, third), (None, PROSE), (4, "alone"), (5, ""), (6, None), (6, None)]
+    table = spark.createDataFrame(made, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, PROSE), (3, other), (None, third), (4, "alone"), (5, ""), (6, None), (6, None)])
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_similar_sets_share_a_signature(percent):
     random = np.random.default_rng(percent)
