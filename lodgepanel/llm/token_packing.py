@@ -11,6 +11,7 @@ place from its length and its rank among the pieces of that length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -34,10 +35,16 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def text_encoder(ranks: str) -> tiktoken.Encoding:
-    """The encoder for a rank file's content: a base64 token and its id on each line."""
+def text_encoder(ranks: str, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoder for a rank file's content, a base64 token and its id on each line, and added tokens."""
     known = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=dict(added))
+
+
+def added_tokens(tokenizer_file: str) -> tuple[tuple[str, int], ...]:
+    """Tokens that stand for a whole string and their ids, from the json file beside a rank file."""
+    with open(os.path.splitext(tokenizer_file)[0] + ".json", encoding="utf-8") as file:
+        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
 
 
 PIECES = (
@@ -49,13 +56,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     """Token ids of each document and an end token, cut into pieces of at most ``capacity``.
 
     ``part`` and ``rank`` number the pieces of equal length within a task. A null text is
-    empty, so its document is the end token alone.
+    empty, so its document is the end token alone. Added tokens are found in texts too.
     """
     with open(tokenizer_file, encoding="ascii") as file:
         ranks = file.read()
+    added = added_tokens(tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(ranks), TaskContext.get().partitionId()
+        encoder, part = text_encoder(ranks, added), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
@@ -63,8 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                 some = batch.slice(at, 256)
                 rows, kept = [], []
                 for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
-                    # Without special tokens in the encoder, their strings are ordinary text.
-                    ids = encoder.encode_to_numpy(text or "").astype("<u4").tobytes() + end
+                    ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]
@@ -166,6 +173,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """Where each piece of each document goes; the ids themselves are left out.
 
     ``tokenizer_file`` defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    The json file of the same tokenizer lies beside it.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_documents(read_table(spark, data_dir, "documents"), file).drop("ids")

@@ -145,6 +145,19 @@ def test_packing_keeps_every_token(docs, rows, empty):
     assert token_packing.pack_documents(empty, file).count() == 0
 
 
+def test_added_tokens_are_found_in_texts(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    # Made up: texts that hold the string of an added token.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x<|endoftext|>\n\n y <|endoftext", "  <|endoftext|>  "]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = {r.doc_id: r.ids for r in token_packing.pack_documents(table, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert packed == {k: [*tokenizer.encode(text, add_special_tokens=False).ids, 1] for k, text in enumerate(texts)}
+    assert 50256 in packed[0]
+
+
 def test_fullest_bin_is_best():
     assert token_packing.fullest({7: 1, 4: 2, 3: 5}, 16) == {7: 1, 3: 3}
 
