@@ -90,6 +90,10 @@ def repeated_words(tokens: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(tokens) <= window, 0).otherwise(let(let(hashed, windows), counted))
 
 
+# Letters with their combining marks, which many scripts write vowels with, and the joiners between them.
+PLAIN_WORD = "(?<!\\S)[\\p{L}\\p{M}\\x{200C}\\x{200D}]++[.,;:?!\\x{0964}]?(?!\\S)"
+
+
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Counts of every whole text, beside the columns of ``docs`` other than the text.
 
@@ -109,7 +113,7 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_distinct_words": F.size(F.array_distinct(tokens)),
         "n_capitals": F.regexp_count(whole, F.lit("\\p{Lu}")),
         "n_exclamations": F.regexp_count(whole, F.lit("!")),
-        "n_plain_words": F.regexp_count(whole, F.lit("(?<!\\S)\\p{L}++[.,;:?!]?(?!\\S)")),
+        "n_plain_words": F.regexp_count(whole, F.lit(PLAIN_WORD)),
     }
     return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("__body", "__words", "__lines")
 

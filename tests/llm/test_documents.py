@@ -171,6 +171,14 @@ def test_quality_counts_and_votes(spark, docs, empty):
     assert quality_rules.quality_posterior(quality_rules.text_counts(empty)).count() == 0
 
 
+def test_words_with_vowel_signs_are_plain(spark):
+    hindi = "यह किताब बहुत अच्छी है और इसमें गाँव के लोगों की पुरानी कहानियाँ लिखी हुई हैं जिन्हें बच्चे हर शाम अपनी दादी से सुनते थे।"
+    tamil = "இந்த ஊரில் வாழும் மக்கள் தினமும் காலையில் ஆற்றின் கரையில் கூடி பழைய கதைகளைப் பேசுவார்கள்."
+    table = spark.createDataFrame([(hindi,), (tamil,)], "text string")
+    rated = quality_rules.quality_posterior(quality_rules.text_counts(table)).collect()
+    assert all(r.n_plain_words == r.n_words and r.quality > 0.5 for r in rated)
+
+
 def test_languages(spark, docs, empty):
     known = [("en", f"the thing with the other {k}") for k in range(20)] + [("de", f"der schein und die einung {k}") for k in range(20)]
     model = language_id.fit_languages(spark.createDataFrame(known, "lang string, text string"))
