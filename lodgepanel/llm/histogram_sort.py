@@ -5,7 +5,7 @@ every task counts the bytes and rows of its own keys below a set of probes, the
 added up, and the probes close in on the wanted positions until each boundary is exact
 enough. Then each row is sent to its place once.
 
-Shards are made of pieces of bounded size, so that no task sorts a whole shard.
+Shards are made of pieces, so that no task sorts a whole shard.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from lodgepanel.llm.tables import read_table, written
 
 LOW, WIDTH = -(2**63), 2**64
+MOST_PIECES = 16384
 
 
 @dataclass
@@ -124,24 +125,23 @@ def find_boundaries(keys: DataFrame, parts: int, tolerance: float, probes_each:
     return [b.nearest() for b in found]
 
 
-def balanced_shards(
-    df: DataFrame, keys: tuple[Column, Column], size: Column, shards: int = 8, piece_bytes: int = 32 << 20, tolerance: float = 0.001
-) -> DataFrame:
-    """``df`` with ``shard`` and ``slot``: shards of equal size, each ordered by ``keys``.
+def range_pieces(
+    df: DataFrame, keys: tuple[Column, Column], size: Column, groups: int = 1, piece_bytes: int = 32 << 20, tolerance: float = 0.001
+) -> tuple[DataFrame, list[int]]:
+    """``df`` with ``__piece``, and the number of rows before each piece.
 
-    ``keys`` are two long columns, the second to tell rows apart that agree in the first;
-    nulls count as the smallest value. ``slot`` runs from 0 in each shard without gaps. Only
-    rows equal in both keys can't be separated. ``piece_bytes`` bounds what one task sorts.
-    Columns named shard or slot are replaced; an empty table stays empty.
+    Pieces follow each other in the order of ``keys``, hold nearly equal bytes and number a
+    multiple of ``groups``. They have ``piece_bytes`` or less, unless that takes more than
+    MOST_PIECES: what the boundaries cost doesn't grow with the data. The keys stay as
+    ``__a`` and ``__b``, nulls as the smallest value. Equal tables give equal pieces, however
+    their rows are dealt.
     """
     first, second = (F.coalesce(k.cast("long"), F.lit(LOW)) for k in keys)
     table = written(df.select(first.alias("a"), second.alias("b"), size.cast("long").alias("size")), "sort-keys")
     total = table.agg(F.sum("size")).first()[0] or 0
-    pieces = max(1, -(-total // (shards * piece_bytes)))
-    cuts = find_boundaries(table, shards * pieces, tolerance)
+    pieces = groups * max(1, min(-(-total // (groups * piece_bytes)), MOST_PIECES // groups))
+    cuts = find_boundaries(table, pieces, tolerance)
     limits = _as_array([key for key, _ in cuts])
-    rows_before = [0, *(rows for _, (_, rows) in cuts)]
-    offsets = [rows_before[k] - rows_before[k - k % pieces] for k in range(shards * pieces)]
 
     @F.pandas_udf("int")
     def piece_of(a, b):
@@ -149,14 +149,28 @@ def balanced_shards(
 
         return pd.Series(_places(a.to_numpy(), b.to_numpy(), limits))
 
+    placed = df.withColumns({"__a": first, "__b": second}).withColumn("__piece", piece_of("__a", "__b"))
+    return placed, [0, *(rows for _, (_, rows) in cuts)]
+
+
+def balanced_shards(
+    df: DataFrame, keys: tuple[Column, Column], size: Column, shards: int = 8, piece_bytes: int = 32 << 20, tolerance: float = 0.001
+) -> DataFrame:
+    """``df`` with ``shard`` and ``slot``: shards of equal size, each ordered by ``keys``.
+
+    ``keys`` are two long columns, the second to tell rows apart that agree in the first;
+    nulls count as the smallest value. ``slot`` runs from 0 in each shard without gaps. Only
+    rows equal in both keys can't be separated. One task sorts a piece of about ``piece_bytes``
+    (see ``range_pieces``). Columns named shard or slot are replaced; an empty table stays empty.
+    """
+    placed, rows_before = range_pieces(df.drop("shard", "slot"), keys, size, shards, piece_bytes, tolerance)
+    each = len(rows_before) // shards
+    offsets = [rows - rows_before[k - k % each] for k, rows in enumerate(rows_before)]
     piece = F.col("__piece")
     in_piece = Window.partitionBy("__piece").orderBy("__a", "__b")
     return (
-        df.drop("shard", "slot")
-        .withColumns({"__a": first, "__b": second})
-        .withColumn("__piece", piece_of("__a", "__b"))
-        .withColumn("slot", F.row_number().over(in_piece) - 1 + F.get(F.lit(offsets), piece))
-        .withColumn("shard", F.floor(piece / pieces).cast("int"))
+        placed.withColumn("slot", F.row_number().over(in_piece) - 1 + F.get(F.lit(offsets), piece))
+        .withColumn("shard", F.floor(piece / each).cast("int"))
         .drop("__piece", "__a", "__b")
     )
 
