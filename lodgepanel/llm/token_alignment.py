@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from lodgepanel.llm.byte_bpe import ByteBpe
 from lodgepanel.llm.tables import read_table, written
 
-BLOCK_BYTES = 2 << 20  # text aligned together
+BLOCK_BYTES = 512 << 10  # text aligned together; larger arrays cost more to allocate than to fill
 ALIGNED = (
     "block string, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "places array<int>, times array<int>, pairs array<long>, links array<long>"

@@ -10,42 +10,24 @@ place from its length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
-import base64
-import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodgepanel.llm.byte_bpe import ByteBpe
 from lodgepanel.llm.tables import read_table, written
+from lodgepanel.workspace import sized_lookup
 
 CAPACITY = 2048
 END_OF_TEXT = 1
-# How byte-level BPE vocabularies of this kind split a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=2)
-def text_encoder(ranks: str, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
-    """The encoder for a rank file's content, a base64 token and its id on each line, and added tokens."""
-    known = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=known, special_tokens=dict(added))
-
-
-def added_tokens(tokenizer_file: str) -> tuple[tuple[str, int], ...]:
-    """Tokens that stand for a whole string and their ids, from the json file beside a rank file."""
-    with open(os.path.splitext(tokenizer_file)[0] + ".json", encoding="utf-8") as file:
-        return tuple((token["content"], token["id"]) for token in json.load(file)["added_tokens"])
-
 
 PIECES = (
     "doc_id long, start long, length int, ids array<int>, ids_crc32 long, doc_tokens long, part int, rank long"
@@ -58,12 +40,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     ``part`` and ``rank`` number the pieces of equal length within a task. A null text is
     empty, so its document is the end token alone. Added tokens are found in texts too.
     """
-    with open(tokenizer_file, encoding="ascii") as file:
-        ranks = file.read()
-    added = added_tokens(tokenizer_file)
+    encoder = ByteBpe.read(tokenizer_file, find_added=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(ranks, added), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:
@@ -71,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
                 some = batch.slice(at, 256)
                 rows, kept = [], []
                 for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist(), strict=True):
-                    ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                    ids = encoder.encode(text or "").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]
@@ -161,7 +141,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         return pd.DataFrame({"sequence_id": first_bin[k] + bins, "offset": offset[k] + slot * n})
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_task.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    # A row for each task and length: broadcast only while that is little.
+    before = sized_lookup(per_task.select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), 500_000)
     return (
         pieces.join(before, ["part", "length"])
         .withColumn("place", place("length", F.col("rank") + F.col("before")))

@@ -28,6 +28,7 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 MOST_NEAR, LEAST_NEAR = 16, 4  # how many close entries each part keeps at first, and at least
+SLICE = 512  # vectors searched together
 LARGEST = 2**28  # components beyond would overflow the squared distances
 SAFE = 1 - 1e-6  # bounds are kept in single precision, rounded down
 SEARCHED = [("code", T.IntegerType()), ("errors", T.LongType()), ("compared", T.IntegerType()), ("near", T.IntegerType()), ("bound", T.FloatType())]
@@ -123,8 +124,8 @@ def nearest_entries(state: DataFrame, books: np.ndarray, near: int, moved: np.nd
     parts, width = books.shape[0], books.shape[2]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, whole in ((at, batch) for batch in batches for at in range(0, batch.num_rows, 4096)):
-            batch = whole.slice(start, 4096)
+        for start, whole in ((at, batch) for batch in batches for at in range(0, batch.num_rows, SLICE)):
+            batch = whole.slice(start, SLICE)
             n, found = batch.num_rows, []
             vectors = _matrix(batch.column("vector"), n).reshape(n, parts, width)
             if moved is not None:
