@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgepanel.operators.quantiles import approx_median, exact_quantiles
+from lodgepanel.operators.quantiles import approx_median, exact_medians
 from lodgepanel.schema import ID_COLUMNS, MEASURES, TREE_EXTRA_PREDICTORS
 
 GROUP = "country"
@@ -83,11 +83,9 @@ def long_predictors(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 def predictor_medians(df: DataFrame, y: str, exact: bool = True) -> DataFrame:
     """(country, variable, median) over labelled rows; NULL when a variable has no value."""
     xs = linear_predictors(df, y)
-    long = long_predictors(df, y, xs)
     if exact:
-        q = exact_quantiles(long, [GROUP, "variable"], "value", [0.5])
-        return q.select(GROUP, "variable", F.col("q0").alias("median"))
-    return approx_median(long, [GROUP, "variable"], "value")
+        return exact_medians(df.where(F.col(y).isNotNull()), GROUP, xs)
+    return approx_median(long_predictors(df, y, xs), [GROUP, "variable"], "value")
 
 
 def wide_medians(medians: DataFrame, xs: Sequence[str]) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgepanel.workspace import sized_lookup
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -99,6 +101,38 @@ def exact_quantiles(
     )
 
 
+def exact_medians(df: DataFrame, key: str, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
+    """Exact median of every column per group of ``key``: key, variable, median.
+
+    The mean of the two middle values where their number is even, NULL where a column has
+    none. One wide aggregate brackets the medians of all columns and another counts the values
+    below the brackets and at their ends. Only values strictly inside a bracket, about
+    4 / ``accuracy`` of a large group, are counted one by one, so rows are never unpivoted.
+    ``key`` must have a bounded number of groups (countries), never null: brackets are broadcast.
+    """
+    near = [0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy]
+    values = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns])
+    found = values.groupBy(key).agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, near, accuracy).alias("ends")).alias(f"_{c}") for c in columns])
+    brackets = sized_lookup(found.select(key, *[F.struct(f"_{c}.n", F.col(f"_{c}.ends")[0].alias("lo"), F.col(f"_{c}.ends")[1].alias("hi")).alias(f"_{c}") for c in columns]))
+    held = values.join(brackets, key)
+
+    def counts(c: str):
+        lo, hi = F.col(f"_{c}.lo"), F.col(f"_{c}.hi")
+        below, first, last = F.count_if(F.col(c) < lo), F.count_if(F.col(c) == lo), F.count_if((F.col(c) == hi) & (hi > lo))
+        return F.struct(F.lit(c).alias("variable"), F.first(f"_{c}").alias("b"), below.alias("below"), first.alias("first"), last.alias("last"))
+
+    edges = held.groupBy(key).agg(F.array(*map(counts, columns)).alias("all")).select(key, F.explode("all").alias("e")).select(key, "e.variable", "e.b.*", "e.below", "e.first", "e.last")
+    edges = sized_lookup(edges)
+    inner = [F.when((F.col(c) > F.col(f"_{c}.lo")) & (F.col(c) < F.col(f"_{c}.hi")), F.struct(F.lit(c).alias("variable"), F.col(c).alias("value"))) for c in columns]
+    inside = held.select(key, F.explode(F.array_compact(F.array(*inner))).alias("x")).groupBy(key, "x.variable", "x.value").agg(F.count(F.lit(1)).alias("rows"))
+    ends = edges.select(key, "variable", F.explode(F.array(F.struct(F.col("lo").alias("value"), (F.col("below") + F.col("first")).alias("rows")), F.struct(F.col("hi").alias("value"), F.col("last").alias("rows")))).alias("x"))
+    upto = Window.partitionBy(key, "variable").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.unionByName(ends.select(key, "variable", "x.*")).where("rows > 0").withColumn("upto", F.sum("rows").over(upto))
+    least = [F.min(F.when(2 * F.col("upto") >= F.col("n") + more, F.col("value"))) for more in (0, 1)]
+    middle = ranked.join(edges.select(key, "variable", "n"), [key, "variable"]).groupBy(key, "variable").agg(((least[0] + least[1]) / 2).alias("median"))
+    return edges.select(key, "variable").join(middle, [key, "variable"], "left")
+
+
 def approx_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1000) -> DataFrame:
     """Per group: one of the values whose rank is within n / accuracy of n / 2."""
     return df.groupBy(*keys).agg(F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias("median"))

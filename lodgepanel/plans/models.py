@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgepanel.operators import linear, metrics, prepare
 from lodgepanel.plans.features import features
-from lodgepanel.workspace import source_key, stage_table
+from lodgepanel.workspace import one_listing, source_key, stage_table
 
 FOLD_SEED = 2024
 SPLIT_SEED = 42
@@ -76,6 +76,7 @@ def _eligible(gate: DataFrame) -> DataFrame:
     return F.broadcast(gate.where("eligible").select(prepare.GROUP))
 
 
+@one_listing
 def holdout(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """row_id, country, is_test over complete labelled rows of tree-eligible countries."""
 
@@ -88,6 +89,7 @@ def holdout(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFram
     return stage_table(spark, ("holdout",) + _key(spark, data_dir, y), build)
 
 
+@one_listing
 def folds(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """row_id, country, fold over labelled rows of linear-eligible countries."""
 
@@ -110,12 +112,14 @@ def _lasso_inputs(spark: SparkSession, data_dir: str, y: str):
     return filled, xs, mask
 
 
+@one_listing
 def lasso_fixed_penalty(spark: SparkSession, data_dir: str, y: str = "tourists", fraction: float = 0.5) -> DataFrame:
     """LASSO coefficients per eligible country at ``fraction`` of the largest penalty."""
     filled, xs, mask = _lasso_inputs(spark, data_dir, y)
     return linear.lasso_at_fraction(linear.moments(filled, xs, y), mask, xs, fraction)
 
 
+@one_listing
 def lasso_selection(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Predictors with a non-zero coefficient at the cross-validated penalty, per country:
     country, variable, coefficient, lambda."""
@@ -141,12 +145,14 @@ def _ols_fit(spark: SparkSession, data_dir: str, y: str) -> DataFrame:
     return stage_table(spark, ("ols_fit",) + _key(spark, data_dir, y), build)
 
 
+@one_listing
 def ols_coefficients(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """OLS estimate, standard error, t and p per country and term."""
     fit = _ols_fit(spark, data_dir, y)
     return stage_table(spark, ("ols_coef",) + _key(spark, data_dir, y), lambda: linear.ols_coefficient_table(fit))
 
 
+@one_listing
 def ols_fit_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Residual quantiles, sigma, R squared, adjusted R squared and F per country."""
     fit = _ols_fit(spark, data_dir, y)
@@ -158,6 +164,7 @@ def ols_fit_summary(spark: SparkSession, data_dir: str, y: str = "tourists") ->
     )
 
 
+@one_listing
 def linear_predictions(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Every labelled row of a modelled country scored after median filling."""
     feat = features(spark, data_dir, y)
@@ -169,11 +176,13 @@ def linear_predictions(spark: SparkSession, data_dir: str, y: str = "tourists")
     return scored.select("row_id", "country", F.col(y).cast("double").alias("y"), "prediction")
 
 
+@one_listing
 def linear_errors(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """In-sample MAE, RMSE and squared correlation per country."""
     return metrics.linear_errors(linear_predictions(spark, data_dir, y))
 
 
+@one_listing
 def linear_study(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """The linear study in one table: per country and term the LASSO selection, the OLS
     coefficient with its test, and the country's in-sample errors."""
@@ -189,6 +198,7 @@ def linear_study(spark: SparkSession, data_dir: str, y: str = "tourists") -> Dat
     )
 
 
+@one_listing
 def linear_study_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear study for tourists and nights."""
     return linear_study(spark, data_dir, "tourists").unionByName(linear_study(spark, data_dir, "nights"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lodgepanel.operators import metrics, prepare, trees
 from lodgepanel.plans.features import features
 from lodgepanel.plans.models import holdout, tree_gate
-from lodgepanel.workspace import source_key, stage_table
+from lodgepanel.workspace import one_listing, source_key, stage_table
 
 _LOCK = threading.Lock()
 _MODELS: dict[tuple, dict] = {}
@@ -68,27 +68,32 @@ def predictions(spark: SparkSession, data_dir: str, y: str, kind: str) -> DataFr
     return out
 
 
+@one_listing
 def tree_predictions(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Held-out rows scored by their country's depth-5 regression tree."""
     return predictions(spark, data_dir, y, "tree")
 
 
+@one_listing
 def forest_predictions(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Held-out rows scored by their country's 100-tree forest."""
     return predictions(spark, data_dir, y, "forest")
 
 
+@one_listing
 def holdout_errors(spark: SparkSession, data_dir: str, y: str = "tourists", kind: str = "tree") -> DataFrame:
     """Holdout MSE and R squared per country."""
     return metrics.holdout_errors(predictions(spark, data_dir, y, kind))
 
 
+@one_listing
 def tree_nodes(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """One row per node of each country's tree."""
     models, xs = fitted(spark, data_dir, y, "tree")
     return trees.node_table(spark, models, xs)
 
 
+@one_listing
 def tree_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Leaves, depth, rounded holdout MSE and R squared per country, with the settings."""
     nodes = tree_nodes(spark, data_dir, y)
@@ -108,12 +113,14 @@ def tree_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> Dat
     )
 
 
+@one_listing
 def forest_importances(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Normalised impurity importance of every predictor in each country's forest."""
     models, xs = fitted(spark, data_dir, y, "forest")
     return trees.importance_table(spark, models, xs)
 
 
+@one_listing
 def top_forest_features(spark: SparkSession, data_dir: str, y: str = "tourists", k: int = 10) -> DataFrame:
     """The ``k`` most important forest predictors per country."""
     imp = forest_importances(spark, data_dir, y)
@@ -125,6 +132,7 @@ def top_forest_features(spark: SparkSession, data_dir: str, y: str = "tourists",
     )
 
 
+@one_listing
 def forest_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> DataFrame:
     """Rounded holdout MSE and R squared per country, with the forest settings."""
     errs = metrics.rounded_errors(holdout_errors(spark, data_dir, y, "forest"))
@@ -138,6 +146,7 @@ def forest_summary(spark: SparkSession, data_dir: str, y: str = "tourists") -> D
     )
 
 
+@one_listing
 def tree_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both measures: per country the tree's shape, holdout errors and root split."""
     out = None
@@ -153,6 +162,7 @@ def tree_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+@one_listing
 def forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both measures: per country the forest's holdout errors and its top ten predictors."""
     out = None

@@ -13,8 +13,8 @@ checkpoint folder next to its output, so a stopped job resumes where it left off
 - The table of monthly totals is brought up to date in every batch: only months that the
   batch touched are added up again, from the forms' log, which has a folder per month.
 - Corrections keep the winning version per report line in state (latest ``received_at``,
-  then highest ``revision_id``), whatever their arrival order, logged the same way; the
-  current panel is the clean panel merged with the logged winners.
+  then highest ``revision_id``), whatever their arrival order, logged the same way. Each
+  batch writes the months it corrects anew into the current panel table.
 
 Deduplication state grows with the number of distinct ``row_id``; on a cluster run these
 jobs with the RocksDB state store provider.
@@ -22,6 +22,8 @@ jobs with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from lodgepanel.functions.calendar import period_date
 from lodgepanel.operators import ingest, revisions, timeliness
 from lodgepanel.operators.aggregates import total
 from lodgepanel.plans.panel import clean_panel
-from lodgepanel.schema import LINE_KEYS, RAW_REPORTS_SCHEMA, REVISIONS_SCHEMA
+from lodgepanel.schema import LINE_KEYS, PANEL_COLUMNS, RAW_REPORTS_SCHEMA, REVISIONS_SCHEMA
 from lodgepanel.sources.tables import read_table
 from lodgepanel.workspace import work_path
 
@@ -89,6 +91,16 @@ def _logged_update(df: DataFrame, out: str, name: str):
     )
 
 
+def _log_by_month(batch: DataFrame, batch_id: int, log: str) -> tuple[DataFrame, list[int]]:
+    """Appends a batch, tagged with its id, to a log with a folder per month; the log and the
+    months of the batch, one number per month of the survey at most."""
+    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    tagged.write.mode("append").partitionBy("period").parquet(log)
+    months = sorted(r[0] for r in tagged.select("period").distinct().collect())
+    tagged.unpersist()
+    return batch.sparkSession.read.schema(tagged.schema).parquet(log), months
+
+
 def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     """The newest logged row per key (rows of one batch and key are identical)."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
@@ -129,13 +141,9 @@ def monthly_totals_stream(
     log, totals = f"{out}/forms", f"{out}/totals"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        batch.select("*", tag).write.mode("append").partitionBy("period").parquet(log)
-        logged = batch.sparkSession.read.schema(batch.select("*", tag).schema).parquet(log)
-        # One number per month of the survey at most.
-        months = [r[0] for r in logged.where(F.col("batch_id") == batch_id).select("period").distinct().collect()]
+        logged, months = _log_by_month(batch, batch_id, log)
         current = latest(logged.where(F.col("period").isin(months)), ["period", "unit_id"])
-        monthly_totals_from_forms(current).select("*", tag).write.mode("append").parquet(totals)
+        monthly_totals_from_forms(current).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(totals)
 
     _run(
         forms.writeStream.outputMode("update")
@@ -147,31 +155,59 @@ def monthly_totals_stream(
     return latest(spark.read.parquet(totals), ["date"])
 
 
-def revision_winners_stream(
+def winning_revisions(revisions_read: DataFrame, known_units: DataFrame) -> DataFrame:
+    """The winning correction of every line in a stream of corrections, whatever their order."""
+    revs = revisions.normalise_revisions_stream(revisions_read)
+    usable = revs.where(F.col("op").isin(*revisions.VALID_OPS)).join(known_units, "unit_id", "left_semi")
+    return usable.groupBy(*LINE_KEYS).agg(F.max(F.struct("received_at", "revision_id", "op", "tourists", "nights")).alias("rev"))
+
+
+def current_panel(spark: SparkSession, out: str) -> DataFrame:
+    """The panel table that ``revised_panel_stream`` keeps in ``out``, as of its last batch."""
+    versions = spark.read.parquet(f"{out}/versions")
+    # One row per month of the survey at most.
+    newest = versions.groupBy("period").agg(F.max(F.struct("batch_id", "version")).alias("last")).select("period", "last.version")
+    return spark.read.parquet(f"{out}/panel").join(F.broadcast(newest), ["period", "version"], "left_semi").select(*PANEL_COLUMNS)
+
+
+def revised_panel_stream(
     spark: SparkSession, data_dir: str, out: str, glob: str = "revisions.parquet", max_files: int | None = None
 ) -> DataFrame:
-    """Run the corrections stream; returns the winning correction of every corrected line
-    as correction rows (revision_id, unit_id, period, country, op, tourists, nights,
-    received_at)."""
+    """Run the corrections stream over what has arrived; returns the current panel.
+
+    The panel is a table in ``out``/panel with a folder per month and version. The first batch
+    writes all months; each later one writes only those anew that it corrects, from the clean
+    panel and the winning corrections of these months. ``out``/versions tells which version
+    of a month counts, and is written last, so readers never see half a month and a repeated
+    batch changes nothing. Rerunning with the same ``out`` continues from the saved progress.
+    """
     base = clean_panel(spark, data_dir)
-    known = base.select("unit_id").union(read_table(spark, data_dir, "establishments").select("unit_id")).distinct()
-    revs = revisions.normalise_revisions_stream(file_stream(spark, data_dir, REVISIONS_SCHEMA, glob, max_files))
-    usable = revs.where(F.col("op").isin(*revisions.VALID_OPS)).join(known, "unit_id", "left_semi")
-    best = usable.groupBy(*LINE_KEYS).agg(
-        F.max(F.struct("received_at", "revision_id", "op", "tourists", "nights")).alias("rev")
-    )
-    _run(_logged_update(best, out, "winners"))
-    won = latest(spark.read.parquet(f"{out}/winners"), list(LINE_KEYS))
-    return won.select(
-        F.col("rev.revision_id").alias("revision_id"),
-        "unit_id",
-        "period",
-        "country",
-        F.col("rev.op").alias("op"),
-        F.col("rev.tourists").alias("tourists"),
-        F.col("rev.nights").alias("nights"),
-        F.col("rev.received_at").alias("received_at"),
+    register = read_table(spark, data_dir, "establishments")
+    known = base.select("unit_id").union(register.select("unit_id")).distinct()
+    register = known.join(register, "unit_id", "left")
+    log = f"{out}/winners"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        logged, months = _log_by_month(batch, batch_id, log)
+        lines = base
+        if batch_id:
+            logged, lines = (df.where(F.col("period").isin(months)) for df in (logged, base))
+        won = latest(logged, list(LINE_KEYS)).select(*LINE_KEYS, "rev.*")
+        version = uuid.uuid4().hex
+        merged = revisions.apply_revisions(lines, won, register).withColumn("version", F.lit(version))
+        merged.write.mode("append").partitionBy("version", "period").parquet(f"{out}/panel")
+        written = lines.select("period").union(won.select("period")).distinct()
+        written.select("period", F.lit(batch_id).cast("long").alias("batch_id"), F.lit(version).alias("version")).coalesce(1).write.mode("append").parquet(f"{out}/versions")
+
+    _run(
+        winning_revisions(file_stream(spark, data_dir, REVISIONS_SCHEMA, glob, max_files), known)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", f"{out}/_checkpoints/winners")
+        .foreachBatch(update)
+        .trigger(availableNow=True)
+        .start()
     )
+    return current_panel(spark, out)
 
 
 def stream_ingest_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +228,5 @@ def stream_late_forms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_apply_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with the streamed corrections applied."""
-    winners = revision_winners_stream(spark, data_dir, work_path(spark, "stream-revisions"))
-    return revisions.apply_revisions(
-        clean_panel(spark, data_dir), winners, read_table(spark, data_dir, "establishments")
-    )
+    """The panel table kept current by the streamed corrections."""
+    return revised_panel_stream(spark, data_dir, work_path(spark, "stream-revisions"))

@@ -17,6 +17,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Hashable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,41 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+_LISTED = threading.local()
+
+
+def one_listing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that lists each data folder once, however many stage tables it looks up.
+
+    Jobs that it calls share its listings; the next job lists again.
+    """
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        if getattr(_LISTED, "keys", None) is not None:
+            return job(*args, **kwargs)
+        _LISTED.keys = {}
+        try:
+            return job(*args, **kwargs)
+        finally:
+            _LISTED.keys = None
+
+    return run
+
+
 def source_key(spark: SparkSession, data_dir: str) -> str:
     """Names the present content of a data folder: its path and a digest of the paths, sizes
-    and modification times of its Parquet files. Only the file listing is read."""
+    and modification times of its Parquet files. Only the file listing is read, once within
+    a job marked by ``one_listing``."""
+    listed = getattr(_LISTED, "keys", None)
+    if listed is None:
+        return _list_files(spark, data_dir)
+    if data_dir not in listed:
+        listed[data_dir] = _list_files(spark, data_dir)
+    return listed[data_dir]
+
+
+def _list_files(spark: SparkSession, data_dir: str) -> str:
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgepanel.operators import ingest, revisions, trees
+from lodgepanel.operators import ingest, trees
 from lodgepanel.plans import features, panel, stages
 from lodgepanel.sources import stage_csv
 from lodgepanel.streaming import jobs as streams
@@ -59,17 +59,32 @@ def test_stage_csv_round_trip_keeps_nulls_dates_and_text(spark):
     ]
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "stage")
-    stage_csv.write_stage_csv(df, path)
+    assert stage_csv.write_stage_csv(df, path) == 3
+    assert stage_csv.write_stage_csv(df.limit(0), f"{path}-empty") == 0
+    assert len(stage_csv.split_line_files(spark, path)[0]) == 1
     back = stage_csv.read_stage_csv(spark, path, schema)
     got = {r["row_id"]: r for r in back.collect()}
     assert got[1]["name"] == 'Hotel "Pod Lipami", Kraków' and got[1]["code"] == "007"
     assert got[2]["name"] == "line\nbreak" and got[2]["code"] is None and got[2]["day"] is None
     assert got[3]["value"] == 1e12 and got[3]["day"] == dt.date(2020, 12, 1)
-    assert stage_csv.written_rows(spark, path) == 3
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], encoding="utf-8") as fh:
         assert fh.readline().strip() == "row_id,name,code,day,value,n"
 
 
+def test_a_large_csv_file_is_read_by_several_tasks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "stage")
+    df = spark.range(20_000).select(F.col("id").alias("row_id"), F.when(F.col("id") % 5 > 0, F.concat(F.lit('a "b", '), "id")).alias("text"))
+    assert stage_csv.write_stage_csv(df.coalesce(1), path) == 20_000
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        back = stage_csv.read_stage_csv(spark, path, df.schema)
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        assert tasks > 3 and back.exceptAll(df).count() == 0 and back.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_stage_csv_rejects_a_missing_column(spark):
     schema = T.StructType([T.StructField("row_id", T.LongType()), T.StructField("a", T.LongType())])
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "stage")
@@ -183,13 +198,14 @@ def test_streamed_corrections_match_the_merged_panel_after_restart(spark, sf001_
     half = table.num_rows // 2
     # Later corrections come first, so the second run must not let earlier ones win.
     pq.write_table(table.slice(half), os.path.join(folder, "part-0.parquet"))
-    first = streams.revision_winners_stream(spark, source, out).count()
-    pq.write_table(table.slice(0, half), os.path.join(folder, "part-1.parquet"))
-    winners = streams.revision_winners_stream(spark, source, out)
-    assert 0 < first < winners.count()
-    establishments = spark.read.parquet(os.path.join(sf001_dir, "establishments.parquet"))
-    got = revisions.apply_revisions(panel.clean_panel(spark, source), winners, establishments)
     want = panel.merged_panel(spark, sf001_dir)
+    first = streams.revised_panel_stream(spark, source, out)
+    assert first.count() > 0 and first.exceptAll(want).count() > 0
+    # The second half in two parts, each a batch that writes only its own months anew.
+    pq.write_table(table.slice(0, half // 2), os.path.join(folder, "part-1.parquet"))
+    pq.write_table(table.slice(half // 2, half - half // 2), os.path.join(folder, "part-2.parquet"))
+    got = streams.revised_panel_stream(spark, source, out, glob="revisions.parquet", max_files=1)
+    assert spark.read.parquet(f"{out}/versions").select("version").distinct().count() == 3
     assert want.count() > 0 and got.columns == want.columns
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
