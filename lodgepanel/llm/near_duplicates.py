@@ -9,6 +9,10 @@ the same shingles in both sets. Documents that share the content of a segment ar
 * Small sets, and sets that leave many segments empty, get half as many segments and list each
   one's content also with any one shingle left out: then a segment may differ by one. It costs
   more entries, so it is used where full segments would be too small to tell texts apart.
+* A band has more segments than the pigeonhole needs, so more of them agree than one. How many
+  sets have each segment is counted over the corpus, and every set then leaves out as many of
+  its most frequent segments as it can afford. Of the segments two similar sets share, the
+  rarest always stays in both.
 * Sets with equal content are one node, however many documents have it.
 
 Candidates are compared exactly. In each round, members of a bucket are held against one of
@@ -32,9 +36,10 @@ from lodgepanel.llm.components import connected_components
 from lodgepanel.llm.tables import read_table, written
 from lodgepanel.workspace import sized_lookup
 
-BITMAP = 4  # words of 64 bits
+BITMAP = 8  # words of 64 bits
 ROUNDS = 2  # of comparisons with one member of each bucket; changes the cost, not the result
 FEW_DIFFERENCES = 6  # up to here, bands use one-deletion neighbourhoods for all sets
+LEFT_OUT = 16  # one segment more for so many allowed differences, to leave frequent ones out
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -76,9 +81,13 @@ def _segment(items: np.ndarray, n: int) -> np.ndarray:
     return (((items >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype("i8")
 
 
-def signatures(items: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar but different sets share at least one."""
-    size, keys = len(items), []
+def signatures(items: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two similar but different sets share at least one, and their allowances.
+
+    Keys with an equal allowance a over 1 form a family: two sets still share a key if each
+    leaves out the first a // 2 of the family, in an order of keys that is the same for all sets.
+    """
+    size, keys, allowed = len(items), [], []
     starts = band_starts(percent, size * 100 // percent)
     own = int(np.searchsorted(starts, size, side="right")) - 1
     for band in range(own, own + 1 + (size * 100 // percent >= starts[own + 1])):
@@ -90,15 +99,17 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
         if not close:
             # Enough spare segments for those that even the smallest sets of the band leave empty.
             empty = (most + 1) * np.exp(-starts[band] * percent / 100 / (most + 1))
-            spare = int(empty + 4 * np.sqrt(empty)) + 1
+            spare = int(empty + 4 * np.sqrt(empty)) + 1 + most // LEFT_OUT
             n = most + 1 + spare
             place = _segment(items, n)
             sums = np.zeros(n, "u8")
             np.add.at(sums, place, items)
             full = np.flatnonzero(sums)
             keys.append(mixed(sums[full] ^ mixed(label + full.astype("u8"))))
-            # At least 1 + spare segments agree; with more empty ones than spare, all of those may be empty.
-            close = n - len(full) > spare
+            # At least 1 + spare segments agree. Empty ones among them have no key.
+            left = spare - (n - len(full))
+            allowed.append(np.full(len(full), 2 * max(left, 0) + band % 2))
+            close = left < 0
         if close:
             n = most // 2 + 1
             place = _segment(items, n)
@@ -106,7 +117,11 @@ def signatures(items: np.ndarray, percent: int) -> np.ndarray:
             np.add.at(sums, place, items)
             salt = mixed(label + np.uint64(1 << 36) + np.arange(n, dtype="u8"))
             keys += [mixed(sums ^ salt), mixed((sums[place] - items) ^ salt[place])]
-    return np.unique(np.concatenate(keys)) if keys else np.empty(0, "u8")
+            allowed.append(np.zeros(n + len(items), "i8"))
+    if not keys:
+        return np.empty(0, "u8"), np.empty(0, "i8")
+    found, at = np.unique(np.concatenate(keys), return_index=True)
+    return found, np.concatenate(allowed)[at]
 
 
 def parity_bitmap(items: np.ndarray) -> np.ndarray:
@@ -139,23 +154,44 @@ def shingle_nodes(docs: DataFrame, words: int, *carried: str) -> DataFrame:
 
 
 def candidate_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``key`` and ``node`` for every signature; each task lists a node once."""
+    """``key``, ``node`` and allowance of every signature; each task lists a node once."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                keys, nodes = [np.empty(0, "u8")], []
-                for text in batch.column(0).slice(at, 500).to_pylist():
+            for at in range(0, batch.num_rows, 100):
+                keys, allowed, nodes = [np.empty(0, "u8")], [np.empty(0, "i8")], [np.empty(0, "i8")]
+                for text in batch.column(0).slice(at, 100).to_pylist():
                     items = shingle_set(text, words)
                     node = node_of(items)
                     if node is not None and node not in seen:
                         seen.add(node)
-                        keys.append(signatures(items, percent))
-                        nodes.append(np.full(len(keys[-1]), node))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view("i8")), pa.array(np.concatenate([np.empty(0, "i8"), *nodes]).astype("i8"))], ["key", "node"])
+                        found = signatures(items, percent)
+                        keys.append(found[0])
+                        allowed.append(found[1])
+                        nodes.append(np.full(len(found[0]), node))
+                columns = [np.concatenate(keys).view("i8"), np.concatenate(nodes).astype("i8"), np.concatenate(allowed).astype("i2")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "allowed"])
+
+    return docs.select("text").mapInArrow(index, "key long, node long, allowed short")
 
-    return docs.select("text").mapInArrow(index, "key long, node long")
+
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """``key`` and ``node`` of all buckets with several nodes that similar sets need.
+
+    Every set leaves out its most frequent segments as its allowance permits. Buckets with the
+    same nodes become one.
+    """
+    bucket = Window.partitionBy("key")
+    several = {"least": F.min("node").over(bucket), "most": F.max("node").over(bucket)}
+    # The largest shuffle: it carries nothing but keys, nodes and allowances.
+    found = keys.withColumns({**several, "size": F.count("node").over(bucket)}).where("least != most")
+    found = written(found.select("key", "node", "allowed", "size").distinct(), "shared-keys")
+    frequent_first = Window.partitionBy("node", "allowed").orderBy(F.desc("size"), "key")
+    kept = found.withColumn("place", F.row_number().over(frequent_first)).where("place > allowed div 2")
+    nodes = {"members": F.sum(F.xxhash64("node").cast("decimal(20,0)")).over(bucket)}
+    kept = kept.withColumns({**several, **nodes}).where("least != most")
+    return kept.select(F.xxhash64("members").alias("key"), "node").distinct()
 
 
 def _may_link(percent: int) -> Column:
@@ -209,9 +245,7 @@ def grouped_nodes(described: DataFrame, docs: DataFrame, words: int, percent: in
         ), "nodes",
     )
     bucket = Window.partitionBy("key")
-    # The largest shuffle: it carries nothing but keys and nodes.
-    keys = candidate_keys(docs, words, percent).withColumns({"least": F.min("node").over(bucket), "most": F.max("node").over(bucket)})
-    open_ones = written(keys.where("least != most").select("key", "node").distinct(), "buckets").withColumn("root", F.col("node"))
+    open_ones = written(shared_buckets(candidate_keys(docs, words, percent)), "buckets").withColumn("root", F.col("node"))
     several = {"least": F.min("root").over(bucket), "most": F.max("root").over(bucket)}
 
     traits = nodes.select("node", "n_shingles", *bits)

@@ -90,8 +90,12 @@ def test_similar_sets_share_a_signature(percent):
         # As many items as the similarity allows lie in one of the two sets only.
         single = random.permutation(len(union))[: len(union) * (100 - percent) // 100]
         cut = int(random.integers(0, len(single) + 1))
-        x, y = (near_duplicates.signatures(np.delete(union, part), percent) for part in (single[:cut], single[cut:]))
-        assert not len(single) or len(np.intersect1d(x, y))
+        # Both leave out as many keys as they may, in the same order.
+        kept = []
+        for part in (single[:cut], single[cut:]):
+            keys, allowed = near_duplicates.signatures(np.delete(union, part), percent)
+            kept.append(np.concatenate([np.sort(keys[allowed == family])[family // 2 :] for family in np.unique(allowed)] or [keys]))
+        assert not len(single) or len(np.intersect1d(*kept))
 
 
 def test_repeated_passage_stays_once(docs, rows, empty):
