@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgepanel.llm.tables import read_table, written
+from lodgepanel.workspace import sized_lookup
 
 LEAST_WORDS = 15  # shorter passages stay, however often they occur
 
@@ -142,16 +143,17 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     source = F.struct(F.col("first.doc_key"), F.col("first.text_key")).alias("__key")
     run = F.struct(F.col("first.start").alias("start"), (F.col("first.start") + F.col("lines")).alias("end"), "digest")
     wanted = repeated.join(lengths, "digest").groupBy(source).agg(F.collect_list(run).alias("wanted"))
-    sources = keyed.select("__key", "text").join(wanted, "__key").withColumn("found", chosen_chunks("text", "wanted"))
+    wanted = written(wanted, "wanted-chunks")
+    sources = keyed.select("__key", "text").join(sized_lookup(wanted.select("__key")), "__key", "left_semi").join(wanted, "__key").withColumn("found", chosen_chunks("text", "wanted"))
     originals = written(sources.select(F.explode(F.arrays_zip(F.col("wanted.digest").alias("digest"), F.col("found").alias("chunk"))).alias("x")).select("x.*").distinct(), "originals")
     key = F.struct("doc_key", "text_key").alias("__key")
     removed = written(copies.join(originals, "digest").groupBy(key).agg(F.collect_list(F.struct("start", "end", "chunk")).alias("__removed")), "removed-chunks")
-    joined = keyed.join(removed, "__key", "left")
-    changed = without_chunks(F.when(F.col("__removed").isNotNull(), F.col("text")), F.coalesce("__removed", F.array().cast(removed.schema["__removed"].dataType)))
-    result = joined.withColumn("text", F.when(F.col("__removed").isNull(), F.col("text")).otherwise(changed))
+    # Only documents that lose lines move; the others stay where they are.
+    affected = sized_lookup(removed.select("__key"))
+    losing = keyed.join(affected, "__key", "left_semi").join(removed, "__key").withColumn("text", without_chunks("text", "__removed"))
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.when(F.col("__removed").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+        losing = losing.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return keyed.join(affected, "__key", "left_anti").select(*docs.columns).unionByName(losing.select(*docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
