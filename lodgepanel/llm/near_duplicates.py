@@ -36,8 +36,8 @@ from lodgepanel.llm.components import connected_components
 from lodgepanel.llm.tables import read_table, written
 from lodgepanel.workspace import sized_lookup
 
-BITMAP = 8  # words of 64 bits
-ROUNDS = 2  # of comparisons with one member of each bucket; changes the cost, not the result
+BITMAP = 32  # words of 64 bits
+ROUNDS = 3  # of comparisons with one member of each bucket; changes the cost, not the result
 FEW_DIFFERENCES = 6  # up to here, bands use one-deletion neighbourhoods for all sets
 LEFT_OUT = 16  # one segment more for so many allowed differences, to leave frequent ones out
 
