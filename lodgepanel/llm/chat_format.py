@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lodgepanel.llm.tables import let
+
 START, BODY, END = "<|turn|>", "<|says|>", "<|end|>"
 MARK = "⁠"  # word joiner; one more of it between "<" and "|" for each escape
 PART = "struct<kind:string,text:string,ref:string,units:double>"
 # Tokens that one unit of an attachment expands to: an image tile, a second of audio, a page.
 TOKENS_PER_UNIT = {"image": 256.0, "audio": 25.0, "document": 800.0}
+OTHER_KIND = "file"  # placeholder of all other kinds; their records keep the kind
 
 
 def escape(text: Column) -> Column:
@@ -42,10 +45,30 @@ def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
 
+def _placeholder(part: Column) -> Column:
+    """What stands for a part that isn't text; kinds not listed share one, so none can pass for a control string."""
+    return F.concat(F.lit("<|"), F.when(part["kind"].isin(*TOKENS_PER_UNIT), part["kind"]).otherwise(OTHER_KIND), F.lit("|>"))
+
+
 def flatten_parts(parts: Column) -> Column:
-    """The parts of a turn in order: texts escaped, all others as placeholders."""
-    shown = lambda p: F.when(_is_text(p), escape(F.coalesce(p["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), escape(p["kind"]), F.lit("|>")))
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), shown), "")
+    """The parts of a turn in order: texts escaped, all others as placeholders.
+
+    Texts that follow each other are escaped as one, since a control string could be spread
+    over them.
+    """
+
+    def joined(own: Column) -> Column:
+        size = F.size(own)
+        others = F.filter(F.transform(own, lambda p, i: F.when(~_is_text(p), i)), lambda i: i.isNotNull())
+        return let(F.concat(F.array(F.lit(-1)), others, F.array(size)), lambda stops: F.array_join(F.transform(
+            F.slice(stops, 2, F.size(stops) - 1),
+            lambda stop, k: F.concat(
+                escape(F.array_join(F.transform(F.slice(own, stops[k] + 2, stop - stops[k] - 1), lambda p: F.coalesce(p["text"], F.lit(""))), "")),
+                F.when(stop < size, _placeholder(F.get(own, stop))).otherwise(""),
+            ),
+        ), ""))
+
+    return let(F.coalesce(parts, F.array().cast(f"array<{PART}>")), joined)
 
 
 def attachments_of(parts: Column, turn: Column) -> Column:

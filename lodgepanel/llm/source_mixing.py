@@ -11,23 +11,31 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from lodgepanel.llm.tables import read_table
-from lodgepanel.workspace import sized_lookup
+from lodgepanel.llm.tables import read_table, written
 
+BROADCAST_ENTRIES = 2_000_000  # chances in all tables together; 16 MB
 
-def poisson_table(mean: Column) -> Column:
-    """Probabilities of at most 0, 1, 2, ... events, up to where nothing measurable is left."""
-    most = F.ceil(mean + 12 * F.sqrt(mean) + 30).cast("int")
-    start = F.struct((-mean).alias("log_p"), F.array(F.exp(-mean)).alias("sums"))
 
-    def add(state: Column, k: Column) -> Column:
-        log_p = state["log_p"] + F.log(mean) - F.log(k)
-        return F.struct(log_p.alias("log_p"), F.concat(state["sums"], F.array(F.element_at(state["sums"], -1) + F.exp(log_p))).alias("sums"))
+def poisson_tables(rates: DataFrame) -> DataFrame:
+    """Per source ``rate`` and ``sums``, the chances of at most 0, 1, 2, ... repetitions.
 
-    return F.when(mean > 0, F.aggregate(F.sequence(F.lit(1), most), start, add, lambda state: state["sums"])).otherwise(F.array(F.lit(1.0)))
+    They end where nothing measurable is left. The work is in proportion to the rate.
+    """
+    rate, k = F.col("rate"), F.col("k")
+    so_far = Window.partitionBy("source").orderBy("k")
+    most = F.ceil(rate + 12 * F.sqrt(rate) + 30).cast("int")
+    chance = F.when(k == 0, F.exp(-rate)).when(rate > 0, F.exp(k * F.log(rate) - rate - F.col("log_factorial"))).otherwise(0.0)
+    return (
+        rates.select("source", "rate", F.explode(F.sequence(F.lit(0), most)).alias("k"))
+        .withColumn("log_factorial", F.sum(F.log(F.greatest(k, F.lit(1)))).over(so_far))
+        .withColumn("sum", F.sum(chance).over(so_far))
+        .groupBy("source")
+        .agg(F.max("rate").alias("rate"), F.array_sort(F.collect_list("sum")).alias("sums"))
+    )
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None, epochs: float, temperature: float) -> DataFrame:
@@ -67,7 +75,9 @@ def mix_sources(
         raise ValueError("weights need a positive sum and no negative value")
     docs = docs.drop("copy", "copies", "repetition_rate")
     rates = repetition_rates(docs, weights, epochs, temperature)
-    lookup = sized_lookup(rates.select(F.col("source").alias("__source"), F.col("rate").alias("repetition_rate"), poisson_table(F.col("rate")).alias("__sums")))
+    tables = written(poisson_tables(rates).toDF("__source", "repetition_rate", "__sums"), "repetitions")
+    entries = tables.agg(F.sum(F.size("__sums"))).first()[0] or 0
+    lookup = F.broadcast(tables) if entries <= BROADCAST_ENTRIES else tables
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) * F.lit(2.0**-53)
     order = F.xxhash64("doc_id", "copy", "text", F.lit(seed + 1))
     return (
