@@ -160,15 +160,20 @@ def quality_posterior(counts: DataFrame, rules: list[Rule] | None = None, balanc
     return voted.withColumn("quality", 1 / (1 + F.exp(-odds))).drop(*votes)
 
 
-def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Counts, quality and verdict of every document.
+def judged(counts: DataFrame, rules: list[Rule] | None = None, threshold: float = 0.3) -> DataFrame:
+    """``counts`` with ``quality``, ``base_failed`` and ``kept``.
 
     Documents of under 20 words, and those with over 30 percent of their words in repeated
-    passages, fail outright; the posterior decides on the others.
+    passages, fail outright. The others are kept if their quality is at least ``threshold``:
+    by default a single bad vote rejects only if its rule is right more than 70 percent of
+    the time, while several weaker ones do so together.
     """
-    counts = written(text_counts(read_table(spark, data_dir, "documents").select("doc_id", "text")), "quality-counts")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return quality_posterior(counts).withColumn("base_failed", failed).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("quality") >= threshold)).alias("kept"), "quality",
-    )
+    rated = quality_posterior(counts, rules).withColumn("base_failed", failed)
+    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, quality and verdict of every document."""
+    counts = written(text_counts(read_table(spark, data_dir, "documents").select("doc_id", "text")), "quality-counts")
+    return judged(counts).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")

@@ -176,6 +176,33 @@ def test_quality_counts_and_votes(spark, docs, empty):
     assert quality_rules.quality_posterior(quality_rules.text_counts(empty)).count() == 0
 
 
+def test_weak_votes_reject_only_together(spark):
+    # Each weak rule contradicts the sure one on two fifths of the rows.
+    rules = [quality_rules.Rule("sure", F.col("s"), 1, -1), *(quality_rules.Rule(f"weak{k}", F.col(f"w{k}"), 1, -1) for k in range(3))]
+    rows = [(100, 0, -1, *(1 if n // k % 5 < 2 else -1 for k in (1, 5, 25))) for n in range(625)]
+    rows += [(100, 0, 1, *(-1 if n // k % 5 < 2 else 1 for k in (1, 5, 25))) for n in range(625)]
+    rows += [(100, 0, 0, 1, 0, 0), (100, 0, 0, 1, 1, 1), (100, 0, 1, 0, 0, 0), (19, 0, -1, -1, -1, -1), (100, 31, -1, -1, -1, -1)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "id long, n_words long, n_repeat_words long, s int, w0 int, w1 int, w2 int")
+    found = {r.id: r for r in quality_rules.judged(table, rules).where("id >= 1250").collect()}
+    assert [found[1250 + k].kept for k in range(5)] == [True, False, False, False, False]
+    assert found[1250].quality < 0.5 and [found[1250 + k].base_failed for k in range(5)] == [False] * 3 + [True] * 2
+
+
+def test_repeated_words_match_a_count_by_hand(spark):
+    random = np.random.default_rng(5)
+    texts = [" ".join(random.choice(["a", "b", "c"][: 1 + n % 3], int(random.integers(0, 60)))) for n in range(60)]
+    texts += [" ".join(f"w{k % 500}" for k in range(40_000)), " ".join(f"w{k}" for k in range(40_000))]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for row in quality_rules.text_counts(table).collect():
+        own, places, covered = texts[row.id].split(), defaultdict(list), set()
+        for k in range(len(own) - 7):
+            places[tuple(own[k : k + 8])].append(k)
+        for starts in places.values():
+            if len(starts) > 1:
+                covered.update(k + j for k in starts for j in range(8))
+        assert row.n_repeat_words == len(covered)
+
+
 def test_words_with_vowel_signs_are_plain(spark):
     hindi = "यह किताब बहुत अच्छी है और इसमें गाँव के लोगों की पुरानी कहानियाँ लिखी हुई हैं जिन्हें बच्चे हर शाम अपनी दादी से सुनते थे।"
     tamil = "இந்த ஊரில் வாழும் மக்கள் தினமும் காலையில் ஆற்றின் கரையில் கூடி பழைய கதைகளைப் பேசுவார்கள்."
