@@ -26,13 +26,15 @@ class ByteBpe:
 
     ranks: str
     settings: str
+    added: dict[str, int]
     find_added: bool
 
     @classmethod
     def read(cls, rank_file: str, find_added: bool) -> ByteBpe:
         """From a rank file and the json file of the same name beside it."""
         with open(rank_file, encoding="ascii") as ranks, open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as settings:
-            return cls(ranks.read(), settings.read(), find_added)
+            stated = settings.read()
+            return cls(ranks.read(), stated, {token["content"]: token["id"] for token in json.loads(stated)["added_tokens"]}, find_added)
 
     @cached_property
     def tokens(self) -> dict[bytes, int]:
@@ -41,8 +43,7 @@ class ByteBpe:
 
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
-        added = {token["content"]: token["id"] for token in json.loads(self.settings)["added_tokens"]} if self.find_added else {}
-        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.tokens, special_tokens=added)
+        return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.tokens, special_tokens=self.added if self.find_added else {})
 
     @cached_property
     def _thorough(self) -> Tokenizer:

@@ -68,14 +68,15 @@ def chunk_digests(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for at, text in enumerate(batch.column(2).to_pylist()):
-                lines = line_chunks(text or "")
-                for start, end in shortest_runs([words for _, words in lines]):
-                    run = "\n".join(line for line, _ in lines[start:end])
-                    rows.append((at, start, end, xxhash.xxh3_64_intdigest(run.encode("utf-8", "surrogatepass")) - (1 << 63)))
-            at, start, end, digest = (pa.array([row[k] for row in rows], pa.int64()) for k in range(4))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), start, end, digest], ["doc_key", "text_key", "start", "end", "digest"])
+            for first in range(0, batch.num_rows, 500):
+                some, rows = batch.slice(first, 500), []
+                for at, text in enumerate(some.column(2).to_pylist()):
+                    lines = line_chunks(text or "")
+                    for start, end in shortest_runs([words for _, words in lines]):
+                        run = "\n".join(line for line, _ in lines[start:end])
+                        rows.append((at, start, end, xxhash.xxh3_64_intdigest(run.encode("utf-8", "surrogatepass")) - (1 << 63)))
+                at, start, end, digest = (pa.array([row[k] for row in rows], pa.int64()) for k in range(4))
+                yield pa.RecordBatch.from_arrays([some.column(0).take(at), some.column(1).take(at), start, end, digest], ["doc_key", "text_key", "start", "end", "digest"])
 
     return docs.select(*_key(), "text").mapInArrow(index, "doc_key string, text_key long, start long, end long, digest long")
 

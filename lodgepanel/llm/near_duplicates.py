@@ -144,10 +144,12 @@ def shingle_nodes(docs: DataFrame, words: int, *carried: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(text, words) for text in batch.column(1).to_pylist()]
-            maps = np.array([parity_bitmap(s) for s in sets], "i8").reshape(-1, BITMAP)
-            columns = [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64()), *(pa.array(m) for m in maps.T.copy())]
-            yield pa.RecordBatch.from_arrays([*columns, *batch.columns[2:]], ["doc_id", "n_shingles", "node", *bits, *carried])
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                sets = [shingle_set(text, words) for text in some.column(1).to_pylist()]
+                maps = np.array([parity_bitmap(s) for s in sets], "i8").reshape(-1, BITMAP)
+                columns = [some.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(node_of, sets), pa.int64()), *(pa.array(m) for m in maps.T.copy())]
+                yield pa.RecordBatch.from_arrays([*columns, *some.columns[2:]], ["doc_id", "n_shingles", "node", *bits, *carried])
 
     schema = "doc_id long, n_shingles long, node long, " + ", ".join(f"{b} long" for b in (*bits, *carried))
     return docs.select(F.col("doc_id").cast("long"), "text", *carried).mapInArrow(describe, schema)
