@@ -17,6 +17,9 @@ from lodgepanel.schema import MEASURES, PANEL_COLUMNS, RAW_REPORTS_SCHEMA
 # Rejection reasons, in the order they are checked.
 REJECT_REASONS = ("bad_period", "no_country", "negative_measure")
 
+# Rows whose ids share all but so many low bits are deduplicated in one place.
+NEAR_IDS_LOG2 = 12
+
 RAW_COLUMNS = tuple(f.name for f in RAW_REPORTS_SCHEMA.fields)
 
 
@@ -39,22 +42,20 @@ def drop_repeated_loads(raw: DataFrame) -> DataFrame:
     """One row per ``row_id``. Rows sharing a ``row_id`` are repeated loads of the same
     row, exact copies, so dropping whole-row duplicates keeps exactly one of each.
 
-    ``distinct`` plans as a hash aggregate on all columns with a map-side partial step,
-    so a row loaded many times collapses before the shuffle. (Deduplicating on the key
+    ``distinct`` plans as a hash aggregate on all columns. (Deduplicating on the key
     alone keeps the other columns with ``first``, which cannot use a hash buffer for
-    strings and falls back to sorting every row twice.)
+    strings and falls back to sorting every row twice.) Ranges of ``row_id`` stay together
+    in the shuffle: neighbouring rows belong to one form and share most of their values, so
+    what is shuffled and written compresses to about half.
     """
-    return raw.distinct()
+    if raw.isStreaming:
+        return raw.distinct()
+    near = raw.withColumn("_near", F.shiftright("row_id", NEAR_IDS_LOG2))
+    return near.repartition("_near").distinct().drop("_near")
 
 
-def flag_reports(raw: DataFrame) -> DataFrame:
-    """Deduplicated reports with both the read and the normalised values and a reason.
-
-    Columns: the panel columns (``period`` as int, measures as long), ``period_text``,
-    ``tourists_read``, ``nights_read`` (the values as read), ``reason`` and ``status``
-    ('accepted' or 'rejected'), a column meant for laying out the written table.
-    """
-    rows = drop_repeated_loads(raw)
+def flag_rows(rows: DataFrame) -> DataFrame:
+    """The columns of ``flag_reports`` for every row, repeated loads included."""
     t = measure_value("tourists")
     n = measure_value("nights")
     return rows.select(
@@ -77,6 +78,16 @@ def flag_reports(raw: DataFrame) -> DataFrame:
     ).withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")))
 
 
+def flag_reports(raw: DataFrame) -> DataFrame:
+    """Deduplicated reports with both the read and the normalised values and a reason.
+
+    Columns: the panel columns (``period`` as int, measures as long), ``period_text``,
+    ``tourists_read``, ``nights_read`` (the values as read), ``reason`` and ``status``
+    ('accepted' or 'rejected'), a column meant for laying out the written table.
+    """
+    return flag_rows(drop_repeated_loads(raw))
+
+
 def accepted_rows(flagged: DataFrame) -> DataFrame:
     """The clean panel: accepted rows with the panel columns."""
     return flagged.where(F.col("status") == "accepted").select(*PANEL_COLUMNS)
@@ -100,6 +111,7 @@ __all__ = [
     "accepted_rows",
     "drop_repeated_loads",
     "flag_reports",
+    "flag_rows",
     "measure_value",
     "quarantine_counts",
     "reject_reason",

@@ -111,7 +111,7 @@ def stage_table(
         name = "-".join(re.sub(r"\W+", "_", str(part))[-40:] for part in (key if isinstance(key, tuple) else (key,)))
         path = work_path(spark, name)
         table = build()
-        writer = table.write.mode("errorifexists")
+        writer = table.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -316,3 +316,12 @@ def test_medians_of_large_and_small_groups_agree(spark):
     df = spark.range(2001).select(F.lit(1).alias("g"), ((F.col("id") * 37) % 2003).cast("double").alias("v"))
     small, large = (quantiles.exact_quantiles(df, ["g"], "v", [0.25, 0.5], small_group=n).first() for n in (5000, 10))
     assert tuple(small) == tuple(large)
+
+
+def test_neighbouring_rows_are_deduplicated_in_one_place(spark):
+    from lodgepanel.operators.ingest import drop_repeated_loads
+
+    rows = spark.range(20000).select(F.col("id").alias("row_id"), F.lit("201801").alias("period"))
+    placed = drop_repeated_loads(rows.union(rows.limit(50))).select("row_id", F.spark_partition_id().alias("p"))
+    assert placed.count() == 20000
+    assert placed.groupBy(F.shiftright("row_id", 12)).agg(F.count_distinct("p").alias("n")).where("n > 1").count() == 0
