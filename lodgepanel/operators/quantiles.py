@@ -115,13 +115,8 @@ def exact_medians(df: DataFrame, key: str, columns: Sequence[str], accuracy: int
     found = values.groupBy(key).agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, near, accuracy).alias("ends")).alias(f"_{c}") for c in columns])
     brackets = sized_lookup(found.select(key, *[F.struct(f"_{c}.n", F.col(f"_{c}.ends")[0].alias("lo"), F.col(f"_{c}.ends")[1].alias("hi")).alias(f"_{c}") for c in columns]))
     held = values.join(brackets, key)
-
-    def counts(c: str):
-        lo, hi = F.col(f"_{c}.lo"), F.col(f"_{c}.hi")
-        below, first, last = F.count_if(F.col(c) < lo), F.count_if(F.col(c) == lo), F.count_if((F.col(c) == hi) & (hi > lo))
-        return F.struct(F.lit(c).alias("variable"), F.first(f"_{c}").alias("b"), below.alias("below"), first.alias("first"), last.alias("last"))
-
-    edges = held.groupBy(key).agg(F.array(*map(counts, columns)).alias("all")).select(key, F.explode("all").alias("e")).select(key, "e.variable", "e.b.*", "e.below", "e.first", "e.last")
+    ends = [F.struct(F.lit(c).alias("variable"), f"_{c}.*", f"#{c}.*") for c in columns]
+    edges = bracket_counts(held, key, columns).join(brackets, key).select(key, F.explode(F.array(*ends)).alias("e")).select(key, "e.*")
     edges = sized_lookup(edges)
     inner = [F.when((F.col(c) > F.col(f"_{c}.lo")) & (F.col(c) < F.col(f"_{c}.hi")), F.struct(F.lit(c).alias("variable"), F.col(c).alias("value"))) for c in columns]
     inside = held.select(key, F.explode(F.array_compact(F.array(*inner))).alias("x")).groupBy(key, "x.variable", "x.value").agg(F.count(F.lit(1)).alias("rows"))
@@ -133,6 +128,21 @@ def exact_medians(df: DataFrame, key: str, columns: Sequence[str], accuracy: int
     return edges.select(key, "variable").join(middle, [key, "variable"], "left")
 
 
+def bracket_counts(held: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per ``key`` and column, in ``#<column>``: how many values lie below the bracket in
+    ``_<column>``, at its lower and at its upper end. Plain counts only, so no row is ever sorted."""
+
+    def counts(c: str):
+        lo, hi = F.col(f"_{c}.lo"), F.col(f"_{c}.hi")
+        return F.struct(
+            F.count_if(F.col(c) < lo).alias("below"),
+            F.count_if(F.col(c) == lo).alias("first"),
+            F.count_if((F.col(c) == hi) & (hi > lo)).alias("last"),
+        ).alias(f"#{c}")
+
+    return held.groupBy(key).agg(*map(counts, columns))
+
+
 def approx_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1000) -> DataFrame:
     """Per group: one of the values whose rank is within n / accuracy of n / 2."""
     return df.groupBy(*keys).agg(F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias("median"))

@@ -325,3 +325,15 @@ def test_neighbouring_rows_are_deduplicated_in_one_place(spark):
     placed = drop_repeated_loads(rows.union(rows.limit(50))).select("row_id", F.spark_partition_id().alias("p"))
     assert placed.count() == 20000
     assert placed.groupBy(F.shiftright("row_id", 12)).agg(F.count_distinct("p").alias("n")).where("n > 1").count() == 0
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_around_medians_never_sort_rows(spark):
+    bracket = F.struct(F.lit(3).alias("n"), F.lit(1.0).alias("lo"), F.lit(2.0).alias("hi")).alias("_v")
+    held = spark.range(4).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("v"), bracket)
+    counts = quantiles.bracket_counts(held, "g", ["v"])
+    assert "SortAggregate" not in plan_of(counts)
+    assert tuple(counts.first()["#v"]) == (1, 1, 1)
