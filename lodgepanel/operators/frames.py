@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 1_000_000
 
 
-def _attach_carry(rows: DataFrame, carry: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Left join of the block carry-in onto rows; NULL block keys match each other."""
-    c = carry.select(*[F.col(k).alias(f"_k_{k}") for k in block], "_carry")
-    cond = None
-    for k in block:
-        e = rows[k].eqNullSafe(c[f"_k_{k}"])
-        cond = e if cond is None else cond & e
-    return rows.join(c, cond, "left").drop(*[f"_k_{k}" for k in block])
+def _with_block_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds ``_k0``, ``_k1``, ... with the values of ``keys``, numbers or text, free of NULLs, and
+    ``_nulls``, which tells where a NULL was. So a window and a join can share one shuffle."""
+    nulls = sum((F.when(F.col(k).isNull(), 1 << i).otherwise(0) for i, k in enumerate(keys)), F.lit(0))
+    filled = {f"_k{i}": F.coalesce(F.col(k), F.lit(0).cast(df.schema[k].dataType)) for i, k in enumerate(keys)}
+    return df.withColumns({**filled, "_nulls": nulls})
+
+
+def _block_keys(by: Sequence[str]) -> list[str]:
+    """The columns that name a block: those of ``_with_block_keys`` for series and month, ``_blk``."""
+    return [*[f"_k{i}" for i in range(len(by) + 1)], "_nulls", "_blk"]
 
 
 def block_tails(
@@ -39,14 +42,14 @@ def block_tails(
 ) -> tuple[DataFrame, DataFrame]:
     """Rows with their position in the block, and per-block carry-in of earlier values.
 
-    Returns ``(rows, carry)``. ``rows`` adds ``_blk`` (sub-block number), ``_rn`` (1-based
-    position in the block) and ``_b1 .. _b<depth>`` (previous values inside the block).
-    ``carry`` has one row per block: the keys and ``_carry``, an array of exactly
-    ``depth`` values, oldest first, NULL-padded in front.
+    Returns ``(rows, carry)``. ``rows`` adds ``_blk`` (sub-block number), the other columns of
+    ``_block_keys``, ``_rn`` (1-based position in the block) and ``_b1 .. _b<depth>`` (previous
+    values inside the block). ``carry`` has one row per block: ``_block_keys`` and ``_carry``, an
+    array of exactly ``depth`` values, oldest first, NULL-padded in front.
     """
     by = list(by)
-    rows = df.withColumn("_blk", F.floor(F.col(tie) / block_rows))
-    block = [*by, order, "_blk"]
+    rows = _with_block_keys(df.withColumn("_blk", F.floor(F.col(tie) / block_rows)), [*by, order])
+    block = _block_keys(by)
     w = Window.partitionBy(*block).orderBy(tie)
     rows = rows.withColumns(
         {
@@ -55,20 +58,15 @@ def block_tails(
             **{f"_b{j}": F.lag(value, j).over(w) for j in range(1, depth + 1)},
         }
     )
-    tails = (
-        rows.where(F.col("_rn") > F.col("_cnt") - depth)
-        .groupBy(*block)
-        .agg(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_blk").alias("b"), F.col(tie).alias("t"), F.col(value).alias("v"))).alias("_tail"))
-    )
-    wb = Window.partitionBy(*by).orderBy(order, "_blk").rowsBetween(-depth, -1)
-    null_item = F.struct(
-        F.lit(None).cast(df.schema[order].dataType).alias("o"),
-        F.lit(None).cast("long").alias("b"),
-        F.lit(None).cast(df.schema[tie].dataType).alias("t"),
-        F.lit(None).cast(df.schema[value].dataType).alias("v"),
-    )
+    # Tails keep all columns, so that they come from the same shuffle as the rows.
+    item = F.struct(F.col(order).alias("o"), F.col("_blk").alias("b"), F.col(tie).alias("t"), F.col(value).alias("v"), F.struct(*df.columns).alias("row"))
+    tails = rows.where(F.col("_rn") > F.col("_cnt") - depth).groupBy(*block).agg(F.collect_list(item).alias("_tail"))
+    series = [*block[: len(by)], F.col("_nulls").bitwiseAND(F.lit((1 << len(by)) - 1))]
+    in_order = [F.col("_nulls").bitwiseAND(F.lit(1 << len(by))).desc(), F.col(f"_k{len(by)}"), F.col("_blk")]
+    wb = Window.partitionBy(*series).orderBy(*in_order).rowsBetween(-depth, -1)
+    nothing = F.lit(None).cast(tails.schema["_tail"].dataType.elementType)
     before = F.sort_array(F.flatten(F.collect_list("_tail").over(wb)))
-    padded = F.concat(F.array_repeat(null_item, depth), before)
+    padded = F.concat(F.array_repeat(nothing, depth), before)
     carry = tails.select(
         *block, F.transform(F.slice(padded, -depth, depth), lambda s: s["v"]).alias("_carry")
     )
@@ -92,14 +90,14 @@ def with_history(
     """
     by = list(by)
     rows, carry = block_tails(df, by, order, tie, value, depth, block_rows)
-    joined = _attach_carry(rows, carry, [*by, order, "_blk"])
+    joined = rows.join(carry, _block_keys(by), "left")
     rn = F.col("_rn")
     prev = {}
     for j in range(1, depth + 1):
         from_carry = F.try_element_at(F.col("_carry"), (F.lit(depth - j) + rn).cast("int"))
         prev[f"prev_{j}"] = F.when(F.lit(j) < rn, F.col(f"_b{j}")).otherwise(from_carry)
     out = joined.withColumns(prev)
-    return out.drop("_blk", "_rn", "_carry", *[f"_b{j}" for j in range(1, depth + 1)])
+    return out.drop(*_block_keys(by), "_rn", "_carry", *[f"_b{j}" for j in range(1, depth + 1)])
 
 
 def trailing_mean(current: Column, previous: Sequence[Column]) -> Column:
@@ -149,15 +147,15 @@ def prior_month_means(
     by = list(by)
     rows, carry = block_tails(df, by, order, tie, y, depth, block_rows)
     # What the first block of a month gets from before is all from earlier months.
-    month = Window.partitionBy(*by, order).orderBy("_blk")
+    month = Window.partitionBy(*_block_keys(by)[:-1]).orderBy("_blk")
     carry = carry.withColumn("_carry", F.first("_carry").over(month))
-    joined = _attach_carry(rows, carry, [*by, order, "_blk"])
+    joined = rows.join(carry, _block_keys(by), "left")
     means = {}
     for k in sizes:
         items = [F.try_element_at(F.col("_carry"), F.lit(depth - j)) for j in range(k)]
         means[f"mean_{k}m"] = trailing_mean(items[0], items[1:])
     out = joined.withColumns(means)
-    return out.drop("_blk", "_rn", "_carry", *[f"_b{j}" for j in range(1, depth + 1)])
+    return out.drop(*_block_keys(by), "_rn", "_carry", *[f"_b{j}" for j in range(1, depth + 1)])
 
 
 def calendar_window_means(df: DataFrame, y: str, by: Sequence[str], sizes: Sequence[int], month: str) -> DataFrame:

@@ -337,3 +337,16 @@ def test_counts_around_medians_never_sort_rows(spark):
     counts = quantiles.bracket_counts(held, "g", ["v"])
     assert "SortAggregate" not in plan_of(counts)
     assert tuple(counts.first()["#v"]) == (1, 1, 1)
+
+
+def test_rolling_means_shuffle_rows_by_block_only(spark):
+    schema = "row_id long, unit_id long, period int, municipality int, tourists long"
+    panel = spark.createDataFrame([(i, i % 4, 201801 + i // 20, None if i % 3 else 7, i) for i in range(60)], schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(frames.rolling_row_means(panel, "tourists", ["municipality"], [3]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Rows, tails, series of tails and carried values; the frames are joined where they are.
+    assert plan.count("Exchange hashpartitioning") == 4
