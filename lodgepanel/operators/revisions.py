@@ -6,13 +6,13 @@ latest version wins; a tie goes to a correction over a report row, then to the h
 ``revision_id``. A winning "U" replaces the line by one row with the corrected measures,
 a winning "D" removes the line, and a winning report row leaves the line's rows as they are.
 
-Only lines that corrections touch are ever regrouped: the report rows of other lines pass
-through an anti join and are never aggregated.
+The panel is shuffled once: report rows and the best correction of each line meet in a window
+over the line, with all lines of an establishment kept together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgepanel.functions.calendar import period_date
@@ -51,6 +51,17 @@ def _known_units(panel: DataFrame, establishments: DataFrame) -> DataFrame:
     return panel.select("unit_id").union(establishments.select("unit_id")).distinct()
 
 
+def best_corrections(panel: DataFrame, revisions: DataFrame, establishments: DataFrame) -> DataFrame:
+    """Per line, ``rev``: its latest valid correction (struct of received_at, revision_id, op,
+    tourists, nights). ``revisions`` must be normalised."""
+    usable = revisions.where(F.col("op").isin(*VALID_OPS)).join(
+        _known_units(panel, establishments), "unit_id", "left_semi"
+    )
+    return usable.groupBy(*LINE_KEYS).agg(
+        F.max(F.struct("received_at", "revision_id", "op", "tourists", "nights")).alias("rev")
+    )
+
+
 def line_outcomes(panel: DataFrame, revisions: DataFrame, establishments: DataFrame) -> DataFrame:
     """Per corrected line: the winning correction and whether it beats the report rows.
 
@@ -59,12 +70,7 @@ def line_outcomes(panel: DataFrame, revisions: DataFrame, establishments: DataFr
     ``base_latest`` (struct of the line's report row with the highest row_id) and
     ``revision_wins``.
     """
-    usable = revisions.where(F.col("op").isin(*VALID_OPS)).join(
-        _known_units(panel, establishments), "unit_id", "left_semi"
-    )
-    best = usable.groupBy(*LINE_KEYS).agg(
-        F.max(F.struct("received_at", "revision_id", "op", "tourists", "nights")).alias("rev")
-    )
+    best = best_corrections(panel, revisions, establishments)
     base_lines = (
         panel.join(best.select(*LINE_KEYS), list(LINE_KEYS), "left_semi")
         .groupBy(*LINE_KEYS)
@@ -88,29 +94,27 @@ def apply_revisions(panel: DataFrame, revisions: DataFrame, establishments: Data
 
     ``panel`` is the clean panel, ``revisions`` the raw corrections table.
     """
-    revs = normalise_revisions(revisions)
-    outcomes = line_outcomes(panel, revs, establishments)
-    won = outcomes.where("revision_wins")
-    kept = panel.join(won.select(*LINE_KEYS), list(LINE_KEYS), "left_anti")
-    registry = establishments.select("unit_id", *[F.col(a).alias(f"reg_{a}") for a in _ATTRS])
-    updates = (
-        won.where(F.col("rev.op") == "U")
-        .join(registry, "unit_id", "left")
-        .select(
-            F.coalesce(F.col("base_latest.row_id"), -F.col("rev.revision_id")).alias("row_id"),
-            "unit_id",
-            "period",
-            "country",
-            *[
-                F.when(F.col("has_base"), F.col(f"base_latest.{a}")).otherwise(F.col(f"reg_{a}")).alias(a)
-                for a in _ATTRS
-            ],
-            F.col("rev.tourists").alias("tourists"),
-            F.col("rev.nights").alias("nights"),
-            F.col("rev.received_at").alias("received_at"),
-        )
+    best = best_corrections(panel, normalise_revisions(revisions), establishments)
+    # A correction row has what a new line would have: the register's attributes, no row_id.
+    corrections = best.join(establishments.select("unit_id", *_ATTRS), "unit_id", "left")
+    versions = panel.select(*PANEL_COLUMNS).unionByName(corrections, allowMissingColumns=True)
+    line = Window.partitionBy(*LINE_KEYS)
+    seen = versions.repartition("unit_id").withColumns(
+        {
+            "_rev": F.max("rev").over(line),
+            "_base_id": F.max("row_id").over(line),
+            "_base_received_at": F.max("received_at").over(line),
+        }
+    )
+    wins = F.col("_rev").isNotNull() & (
+        F.col("_base_received_at").isNull() | (F.col("_rev.received_at") >= F.col("_base_received_at"))
     )
-    return kept.select(*PANEL_COLUMNS).unionByName(updates.select(*PANEL_COLUMNS))
+    # The one row that a winning update leaves: the latest report row, else the correction's own.
+    updated = (F.col("_rev.op") == "U") & F.col("row_id").eqNullSafe(F.col("_base_id"))
+    kept = seen.withColumn("_wins", wins).where(F.when(F.col("_wins"), updated).otherwise(F.col("rev").isNull()))
+    corrected = {c: F.when(F.col("_wins"), F.col(f"_rev.{c}")).otherwise(F.col(c)) for c in ("tourists", "nights", "received_at")}
+    row_id = F.coalesce("row_id", -F.col("_rev.revision_id"))
+    return kept.withColumns({"row_id": row_id, **corrected}).select(*PANEL_COLUMNS)
 
 
 def revision_audit(panel: DataFrame, revisions: DataFrame, establishments: DataFrame) -> DataFrame:

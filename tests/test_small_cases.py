@@ -350,3 +350,12 @@ def test_rolling_means_shuffle_rows_by_block_only(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # Rows, tails, series of tails and carried values; the frames are joined where they are.
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_corrections_join_no_report_rows(spark):
+    from lodgepanel import schema
+    from lodgepanel.operators import revisions
+
+    tables = [spark.createDataFrame([], s) for s in (schema.PANEL_SCHEMA, schema.REVISIONS_SCHEMA, schema.ESTABLISHMENTS_SCHEMA)]
+    plan = revisions.apply_revisions(*tables)._jdf.queryExecution().analyzed().toString()
+    assert "Join LeftAnti" not in plan and plan.count("Join") == 2
