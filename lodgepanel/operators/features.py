@@ -136,11 +136,12 @@ def feature_table(cut: DataFrame, y: str, collapse: str) -> DataFrame:
     ``collapse`` is 'mean' (tourists script) or 'first' (nights script). Means include
     the row's own value and its month, as in the original study.
     """
-    base = with_calendar(cut.drop(other_measure(y)))
-    rolled = municipality_rolling(base, y)
+    lines = cut.drop(other_measure(y))
+    rolled = municipality_rolling(lines, y)
     collapsed = collapse_mean(rolled) if collapse == "mean" else collapse_first(rolled)
-    out = series_lags(base, y)
-    out = attach_rolling(out, collapsed)
+    # Columns that need no shuffle come last, so that shuffled rows stay small.
+    out = with_calendar(series_lags(attach_rolling(lines, collapsed), y))
+    base = with_calendar(lines)
     out = attach_area_means(out, y, source=base)
     out = attach_quarter_mean(out, y, source=base)
     return out
