@@ -140,7 +140,8 @@ def feature_table(cut: DataFrame, y: str, collapse: str) -> DataFrame:
     rolled = municipality_rolling(lines, y)
     collapsed = collapse_mean(rolled) if collapse == "mean" else collapse_first(rolled)
     # Columns that need no shuffle come last, so that shuffled rows stay small.
-    out = with_calendar(series_lags(attach_rolling(lines, collapsed), y))
+    # Lines of an establishment stay together: they share most values and compress well.
+    out = with_calendar(series_lags(attach_rolling(lines, collapsed).repartition("unit_id"), y))
     base = with_calendar(lines)
     out = attach_area_means(out, y, source=base)
     out = attach_quarter_mean(out, y, source=base)
