@@ -92,14 +92,18 @@ def line_outcomes(panel: DataFrame, revisions: DataFrame, establishments: DataFr
 def apply_revisions(panel: DataFrame, revisions: DataFrame, establishments: DataFrame) -> DataFrame:
     """The panel after corrections: latest version per line wins (see module docs).
 
-    ``panel`` is the clean panel, ``revisions`` the raw corrections table.
+    ``panel`` has accepted report rows, of which repeated loads count once; ``revisions`` is the
+    raw corrections table.
     """
     best = best_corrections(panel, normalise_revisions(revisions), establishments)
     # A correction row has what a new line would have: the register's attributes, no row_id.
     corrections = best.join(establishments.select("unit_id", *_ATTRS), "unit_id", "left")
     versions = panel.select(*PANEL_COLUMNS).unionByName(corrections, allowMissingColumns=True)
     line = Window.partitionBy(*LINE_KEYS)
-    seen = versions.repartition("unit_id").withColumns(
+    # Repeated loads of a row are copies, so they are neighbours within their line.
+    repeated = F.col("row_id") == F.lag("row_id").over(line.orderBy("row_id"))
+    once = versions.repartition("unit_id").withColumn("_repeated", F.coalesce(repeated, F.lit(False))).where("not _repeated")
+    seen = once.withColumns(
         {
             "_rev": F.max("rev").over(line),
             "_base_id": F.max("row_id").over(line),

@@ -31,18 +31,26 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.accepted_rows(ingested(spark, data_dir))
 
 
+def loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted report rows as they were loaded, repeated loads included."""
+    return ingest.accepted_rows(ingest.flag_rows(read_table(spark, data_dir, "reports")))
+
+
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected report rows as read, with the first reason that applies."""
     return ingest.rejected_rows(ingested(spark, data_dir))
 
 
 def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel: clean report rows with corrections applied, written once per application."""
+    """The panel: clean report rows with corrections applied, written once per application.
+
+    Repeated loads are dropped where rows meet their corrections, in the same shuffle.
+    """
     return stage_table(
         spark,
         ("panel", source_key(spark, data_dir)),
         lambda: revisions.apply_revisions(
-            clean_panel(spark, data_dir),
+            loaded_rows(spark, data_dir),
             read_table(spark, data_dir, "revisions"),
             read_table(spark, data_dir, "establishments"),
         ),

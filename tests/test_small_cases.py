@@ -359,3 +359,15 @@ def test_corrections_join_no_report_rows(spark):
     tables = [spark.createDataFrame([], s) for s in (schema.PANEL_SCHEMA, schema.REVISIONS_SCHEMA, schema.ESTABLISHMENTS_SCHEMA)]
     plan = revisions.apply_revisions(*tables)._jdf.queryExecution().analyzed().toString()
     assert "Join LeftAnti" not in plan and plan.count("Join") == 2
+
+
+def test_repeated_loads_count_once_beside_their_corrections(spark):
+    from lodgepanel.operators import revisions as revisions_of_panel
+
+    reports = spark.range(4).selectExpr(
+        "id div 2 as row_id", "7L as unit_id", "201801 as period", "276 as country", "1 as unit_type", "1 as province",
+        "1 as county", "1 as municipality", "10 as beds", "5L as tourists", "9L as nights", "timestamp'2018-02-01' as received_at",
+    )
+    revisions = spark.createDataFrame([], "revision_id long, unit_id long, period string, country int, op string, tourists long, nights long, received_at timestamp")
+    merged = revisions_of_panel.apply_revisions(reports, revisions, reports.drop("row_id").limit(1))
+    assert sorted(r.row_id for r in merged.collect()) == [0, 1]
