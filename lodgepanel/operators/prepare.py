@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgepanel.operators.quantiles import approx_median, exact_medians
+from lodgepanel.operators.quantiles import approx_medians, exact_medians
 from lodgepanel.schema import ID_COLUMNS, MEASURES, TREE_EXTRA_PREDICTORS
 
 GROUP = "country"
@@ -71,21 +71,12 @@ def country_profile(df: DataFrame, y: str) -> DataFrame:
     )
 
 
-def long_predictors(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
-    """Labelled rows in long form: country, variable, value (double)."""
-    return (
-        df.where(F.col(y).isNotNull())
-        .select(GROUP, *[F.col(x).cast("double").alias(x) for x in xs])
-        .unpivot([GROUP], list(xs), "variable", "value")
-    )
-
-
 def predictor_medians(df: DataFrame, y: str, exact: bool = True) -> DataFrame:
     """(country, variable, median) over labelled rows; NULL when a variable has no value."""
     xs = linear_predictors(df, y)
     if exact:
         return exact_medians(df.where(F.col(y).isNotNull()), GROUP, xs)
-    return approx_median(long_predictors(df, y, xs), [GROUP, "variable"], "value")
+    return approx_medians(df.where(F.col(y).isNotNull()), GROUP, xs)
 
 
 def wide_medians(medians: DataFrame, xs: Sequence[str]) -> DataFrame:
@@ -148,11 +139,11 @@ def hashed_rank(df: DataFrame, group: str, seed: int, id_col: str = "row_id", bu
 
     The order depends only on seed and id, never on partitioning. Rows are ranked
     inside (group, hash bucket) and offset by the sizes of earlier buckets, so no task
-    has to sort a whole group.
+    has to sort a whole group. Hashes don't compress, so they are computed after the shuffle.
     """
     h = F.xxhash64(F.lit(seed), F.col(id_col))
-    with_h = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - buckets_log2))
-    sizes = with_h.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    bucketed = df.withColumn("_bucket", F.shiftright(h, 64 - buckets_log2))
+    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
     wcum = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     wall = Window.partitionBy(group)
     offsets = sizes.select(
@@ -162,22 +153,24 @@ def hashed_rank(df: DataFrame, group: str, seed: int, id_col: str = "row_id", bu
         F.sum("_bn").over(wall).alias("_n"),
     )
     # groups x 2**buckets_log2 rows at most.
-    ranked = with_h.join(F.broadcast(offsets), [group, "_bucket"])
+    ranked = bucketed.repartition(group, "_bucket").withColumn("_h", h).join(F.broadcast(offsets), [group, "_bucket"])
     w = Window.partitionBy(group, "_bucket").orderBy("_h", id_col)
     return ranked.withColumn("_rank", F.col("_off") + F.row_number().over(w)).drop("_h", "_bucket", "_off")
 
 
-def holdout_split(rows: DataFrame, test_share: float = 0.3, seed: int = 42) -> DataFrame:
-    """row_id, country, is_test: exactly ceil(test_share * n) test rows per country."""
-    ranked = hashed_rank(rows.select("row_id", GROUP), GROUP, seed)
+def holdout_split(rows: DataFrame, test_share: float = 0.3, seed: int = 42, keep: Sequence[str] = ()) -> DataFrame:
+    """row_id, country, the columns ``keep`` and is_test: exactly ceil(test_share * n) test rows
+    per country."""
+    ranked = hashed_rank(rows.select("row_id", GROUP, *keep), GROUP, seed)
     n_test = F.ceil(F.col("_n") * F.lit(test_share) - F.lit(1e-9))
-    return ranked.select("row_id", GROUP, (F.col("_rank") <= n_test).alias("is_test"))
+    return ranked.select("row_id", GROUP, *keep, (F.col("_rank") <= n_test).alias("is_test"))
 
 
-def assign_folds(rows: DataFrame, folds: int = 10, seed: int = 7) -> DataFrame:
-    """row_id, country, fold 1..folds; fold sizes in a country differ by at most one."""
-    ranked = hashed_rank(rows.select("row_id", GROUP), GROUP, seed)
-    return ranked.select("row_id", GROUP, (((F.col("_rank") - 1) % folds) + 1).cast("int").alias("fold"))
+def assign_folds(rows: DataFrame, folds: int = 10, seed: int = 7, keep: Sequence[str] = ()) -> DataFrame:
+    """row_id, country, the columns ``keep`` and fold 1..folds; fold sizes in a country differ
+    by at most one."""
+    ranked = hashed_rank(rows.select("row_id", GROUP, *keep), GROUP, seed)
+    return ranked.select("row_id", GROUP, *keep, (((F.col("_rank") - 1) % folds) + 1).cast("int").alias("fold"))
 
 
 def n_test_rows(n: int, test_share: float = 0.3) -> int:

@@ -143,6 +143,11 @@ def bracket_counts(held: DataFrame, key: str, columns: Sequence[str]) -> DataFra
     return held.groupBy(key).agg(*map(counts, columns))
 
 
-def approx_median(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1000) -> DataFrame:
-    """Per group: one of the values whose rank is within n / accuracy of n / 2."""
-    return df.groupBy(*keys).agg(F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias("median"))
+def approx_medians(df: DataFrame, key: str, columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
+    """Approximate median of every column per group of ``key``: key, variable, median.
+
+    A median is one of the values whose rank is within n / accuracy of n / 2, NULL where a column
+    has none. One wide aggregate finds them all, so rows are never unpivoted.
+    """
+    found = df.groupBy(key).agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c) for c in columns])
+    return found.unpivot([key], list(columns), "variable", "median")

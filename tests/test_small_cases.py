@@ -371,3 +371,11 @@ def test_repeated_loads_count_once_beside_their_corrections(spark):
     revisions = spark.createDataFrame([], "revision_id long, unit_id long, period string, country int, op string, tourists long, nights long, received_at timestamp")
     merged = revisions_of_panel.apply_revisions(reports, revisions, reports.drop("row_id").limit(1))
     assert sorted(r.row_id for r in merged.collect()) == [0, 1]
+
+
+def test_approximate_medians_never_unpivot_rows(spark):
+    df = spark.range(101).selectExpr("1 as country", "id as a", "if(id < 3, id * 1.0, null) as b", "cast(null as double) as c")
+    found = quantiles.approx_medians(df, "country", ["a", "b", "c"])
+    assert {r.variable: r.median for r in found.collect()} == {"a": 50.0, "b": 1.0, "c": None}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Aggregate")
