@@ -379,3 +379,14 @@ def test_approximate_medians_never_unpivot_rows(spark):
     assert {r.variable: r.median for r in found.collect()} == {"a": 50.0, "b": 1.0, "c": None}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.index("Aggregate")
+
+
+def test_columns_of_an_establishment_are_attached_in_one_shuffle(spark):
+    lines = spark.range(6).selectExpr("id as row_id", "id div 3 as unit_id", "cast(id % 3 as int) as period", "1 as country", "id as y")
+    months = lines.where("period = 1").selectExpr("unit_id", "period", "y * 10 as mean")
+    folds = lines.where("row_id > 0").selectExpr("unit_id", "row_id", "row_id + 1 as fold")
+    got = frames.row_lags(features.attach_by_unit(lines, [(months, "period"), (folds, "row_id")]), "y", ["unit_id", "country"], 1)
+    rows = sorted(tuple(r) for r in got.select("row_id", "mean", "fold", "lag_1").collect())
+    assert rows == [(0, None, None, None), (1, 10, 2, 0), (2, None, 3, 1), (3, None, 4, None), (4, 40, 5, 3), (5, None, 6, 4)]
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
