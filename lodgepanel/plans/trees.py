@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgepanel.operators import metrics, prepare, trees
+from lodgepanel.operators.features import attach_by_unit
 from lodgepanel.plans.features import features
-from lodgepanel.plans.models import holdout, tree_gate
+from lodgepanel.plans.models import complete_rows, holdout_by_unit, tree_gate
 from lodgepanel.workspace import one_listing, source_key, stage_table
 
 _LOCK = threading.Lock()
@@ -25,12 +26,13 @@ def _split_rows(spark: SparkSession, data_dir: str, y: str):
     """Training and held-out rows, stored once with a folder per country; the predictors."""
     feat = features(spark, data_dir, y)
     xs = prepare.tree_predictors(feat, y)
-    rows = stage_table(
-        spark,
-        ("split_rows", source_key(spark, data_dir), y),
-        lambda: feat.join(holdout(spark, data_dir, y).select("row_id", "is_test"), "row_id"),
-        partition_by=(prepare.GROUP,),
-    )
+
+    def build() -> DataFrame:
+        split = holdout_by_unit(spark, data_dir, y).select("unit_id", "row_id", "is_test")
+        used = complete_rows(feat, y).select(*dict.fromkeys(["row_id", "unit_id", y, *xs]))
+        return attach_by_unit(used, [(split, "row_id")]).where(F.col("is_test").isNotNull())
+
+    rows = stage_table(spark, ("split_rows", source_key(spark, data_dir), y), build, partition_by=(prepare.GROUP,))
     return rows, xs
 
 
