@@ -7,12 +7,13 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgepanel.operators import ingest, trees
+from lodgepanel.operators import forests, ingest, trees
 from lodgepanel.plans import features, panel, stages
 from lodgepanel.sources import stage_csv
 from lodgepanel.streaming import jobs as streams
@@ -151,6 +152,38 @@ def test_stage_csv_sorted_write_reads_back_in_order(spark):
     assert got == [(r[0], "NA" if r[1] is None else str(r[1]), str(r[2])) for r in nulls_last]
 
 
+def test_forest_draws_rows_by_their_id_alone(spark):
+    rows = spark.range(600).selectExpr("id AS row_id", "1 AS country", "(id * 37) % 101 AS a", "(id * 17) % 13 AS b", "(id * 37) % 101 + id % 7 AS y")
+    fits = [trees.forest_estimator(10, 6, 42).fit(trees.assemble(rows.repartition(n), ["a", "b"], "y")) for n in (1, 5)]
+    assert fits[0].featureImportances == fits[1].featureImportances
+    x = np.array([[a, b] for a in range(0, 101, 9) for b in range(13)], dtype=float)
+    assert (fits[0].predict(x) == fits[1].predict(x)).all()
+
+
+def test_forest_sums_of_several_partitions_make_the_same_trees(spark, monkeypatch):
+    rows = spark.range(900).selectExpr("id AS row_id", "(id * 37) % 101 AS a", "(id * 17) % 13 AS b", "((id * 37) % 101) * (id % 13) AS y")
+    whole = trees.forest_estimator(6, 7, 42).fit(trees.assemble(rows, ["a", "b"], "y"))
+    monkeypatch.setattr(forests, "ROWS_PER_PARTITION", 200)
+    monkeypatch.setattr(forests, "DRAWS_PER_TASK", 500)
+    cut = trees.forest_estimator(6, 7, 42).fit(trees.assemble(rows, ["a", "b"], "y"))
+    assert (whole.feature == cut.feature).all() and (whole.threshold == cut.threshold).all()
+    assert np.allclose(whole.value, cut.value)
+
+
+def test_best_split_is_that_of_all_possible_ones():
+    rng = np.random.default_rng(3)
+    bins, y, weight = rng.integers(0, forests.BINS, (3, 200)), rng.normal(size=200), rng.integers(1, 4, 200)
+    counts, sums = (np.stack([np.bincount(b, w, forests.BINS) for b in bins])[:, None] for w in (weight, weight * y))
+    found = forests.best_splits(counts, sums).iloc[0]
+
+    def error(rows):
+        return (weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2).sum() if rows.any() else 0.0
+
+    errors = {(f, c): error(bins[f] <= c) + error(bins[f] > c) for f in range(3) for c in range(forests.BINS - 1)}
+    assert (found["feature"], found["cut"]) == min(errors, key=errors.get)
+    assert np.isclose(found["gain"], error(np.ones(200, dtype=bool)) - min(errors.values()))
+
+
 def test_forest_does_not_depend_on_order_or_partitions(spark):
     rows = [(i, 1, float(i * 7 % 101), float(i * 13 % 89), float(i * i % 53)) for i in range(400)]
     schema = "row_id long, country int, a double, b double, y double"
