@@ -294,6 +294,19 @@ def test_one_dominant_municipality_month_is_cut_into_bounded_blocks(spark):
         assert cut == whole and any(v is not None for v in cut)
 
 
+def test_leak_free_means_are_looked_up_without_shuffling_rows(spark):
+    rows = [(i, 201800 + 1 + i * i % 7, None if i % 11 == 0 else i % 3, i % 2, 1, None if i % 13 == 0 else i * i % 97) for i in range(300)]
+    panel = spark.createDataFrame(rows, "row_id long, period int, municipality int, county int, province int, tourists long")
+    found = features.leak_free_features(panel, "tourists")
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    windows = frames.prior_month_means(panel, "tourists", ["municipality"], [3, 6, 9, 12])
+    for column in features.MEAN_COLUMNS:
+        assert by_row(found, column) == by_row(windows, column) and any(v is not None for v in by_row(found, column))
+    row, means = rows[50], {r["row_id"]: r for r in found.collect()}
+    others = [r[5] for r in rows if r[0] != 50 and r[1] == row[1] and r[3] == row[3] and r[5] is not None]
+    assert math.isclose(means[50]["mean_county"], sum(others) / len(others))
+
+
 def test_lags_take_one_shuffle(nine):
     plan = frames.row_lags(nine, "tourists", ["unit_id", "country"], 12)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
