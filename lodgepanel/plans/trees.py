@@ -1,4 +1,4 @@
-"""Tree and forest jobs: seeded 70/30 holdout per country, one MLlib model per country,
+"""Tree and forest jobs: seeded 70/30 holdout per country, one model per country,
 holdout errors, tree shape and node table, forest importances.
 
 Fitted models are kept for the lifetime of the application, keyed by data folder and
