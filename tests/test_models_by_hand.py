@@ -147,3 +147,11 @@ def test_held_out_rows_teach_nothing(spark):
     for _, row in ranked.iterrows():
         own = before[before["method"] == row["method"]]
         assert np.isclose(row["mae"], (own["y"] - own["prediction"]).abs().mean())
+
+
+def test_held_out_rows_have_no_fold_and_others_are_dealt_evenly(spark):
+    rows = spark.range(200).selectExpr("id as row_id", "cast(id % 2 as int) as country")
+    split = comparison.blind_split(rows).join(rows, "row_id").toPandas()
+    assert len(split) == 200 and (split["fold"].isna() == split["is_test"]).all()
+    assert (split[split["is_test"]].groupby("country").size() == 30).all()
+    assert (split.groupby(["country", "fold"]).size() == 7).all()
